@@ -30,7 +30,7 @@ from unfurl.session import work_dir
 
 LOAD_RUN = "_load_run"
 BUCKET = "_bucket"
-TABLE_ID_PROPERTY = "unfurl.table_id"
+TABLE_ID_PROPERTY = "target.table_id"
 DEFAULT_BUCKETS = 64
 
 
@@ -79,11 +79,12 @@ class Warehouse:
         body = ", ".join(f"{quote(c.name)} {ddl_type_of(c.type)}" for c in columns)
         props = f"'{TABLE_ID_PROPERTY}' = '{table_id}'"
         if keyed_by:
-            props += f", 'unfurl.key' = '{keyed_by}'"
+            props += f", 'target.key' = '{keyed_by}'"
         folder = f"{self.location.rstrip('/')}/{table_id}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table_id)} ({body}, {quote(extra)} "
-            f"{'INT' if keyed_by else 'STRING'}) USING parquet PARTITIONED BY ({quote(extra)}) "
+            f"{'INT' if keyed_by else 'STRING'}) USING parquet "
+            f"OPTIONS ('partitionOverwriteMode' = 'dynamic') PARTITIONED BY ({quote(extra)}) "
             f"LOCATION '{folder}' TBLPROPERTIES ({props})"
         )
         return True
@@ -110,7 +111,8 @@ class Warehouse:
         """Write ``rows`` (already fitted) as load run ``load_run``; rewriting a run replaces it."""
         names = self.columns(table_id)
         ordered = rows.select(*[col(c) for c in names], F.lit(load_run).alias(LOAD_RUN))
-        ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(table_id), overwrite=True)
+        # The table is created with dynamic partition overwrite: only this run's partition is replaced.
+        ordered.write.insertInto(self.name(table_id), overwrite=True)
 
     def upsert(
         self,
@@ -140,15 +142,15 @@ class Warehouse:
         staging = work_dir(self.spark, f"upsert-{catalog_name(table_id)}")
         merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
         staged = self.spark.read.parquet(staging).select(*[col(c) for c in names], col(BUCKET))
-        # Buckets that end up empty keep their old files unless rewritten; write an empty marker
-        # row set for them is not possible, so remove those keys through an explicit overwrite.
+        # Dynamic overwrite only replaces buckets that still have rows; a bucket whose every key
+        # was removed is dropped explicitly.
         emptied = touched.join(staged.select(BUCKET).distinct(), BUCKET, "left_anti")
         if emptied.limit(1).count():
             for r in emptied.collect():
                 self.spark.sql(
                     f"ALTER TABLE {self.name(table_id)} DROP IF EXISTS PARTITION ({quote(BUCKET)} = {int(r[BUCKET])})"
                 )
-        staged.write.option("partitionOverwriteMode", "dynamic").insertInto(self.name(table_id), overwrite=True)
+        staged.write.insertInto(self.name(table_id), overwrite=True)
 
     def row_count(self, table_id: str) -> int:
         return self.spark.table(self.name(table_id)).count()
