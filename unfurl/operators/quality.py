@@ -82,7 +82,7 @@ def overlong_values(
     return (
         rows.where(any_long)
         .select(source_id.alias("_id"), F.explode(found).alias("f"))
-        .select(F.lit(table_id).alias("table_id"), F.col("f.column_name"), F.col("_id"), F.col("f.length").cast("int"))
+        .select(F.lit(table_id).alias("table_id"), F.col("f.column_name"), F.col("_id"), F.col("f.length").cast("int").alias("length"))
     )
 
 

@@ -61,3 +61,14 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def run_id() -> str:
     """A short unique id for one load run."""
     return uuid.uuid4().hex[:16]
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as Parquet below the shared work folder and read it back.
+
+    Later plans read the written files instead of recomputing the lineage, and a lost executor
+    only costs re-reading them. Unlike an RDD checkpoint, the rows are computed exactly once.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -31,7 +31,7 @@ from unfurl.session import work_dir
 LOAD_RUN = "_load_run"
 BUCKET = "_bucket"
 TABLE_ID_PROPERTY = "target.table_id"
-DEFAULT_BUCKETS = 64
+BUCKETS_PROPERTY = "target.buckets"
 
 
 def catalog_name(table_id: str) -> str:
@@ -71,15 +71,20 @@ class Warehouse:
             if other != t:
                 raise ValueError(f"target tables {other!r} and {t!r} map to the same catalog name")
 
-    def create_table(self, table_id: str, columns, keyed_by: str | None = None) -> bool:
-        """Create one empty typed table if missing; returns whether it was created now."""
+    def create_table(self, table_id: str, columns, keyed_by: str | None = None, buckets: int | None = None) -> bool:
+        """Create one empty typed table if missing; returns whether it was created now.
+
+        A keyed table gets ``buckets`` hash buckets of its key (by default the session's shuffle
+        width), fixed for the table's life and kept as a table property.
+        """
         if self.exists(table_id):
             return False
         extra = BUCKET if keyed_by else LOAD_RUN
         body = ", ".join(f"{quote(c.name)} {ddl_type_of(c.type)}" for c in columns)
         props = f"'{TABLE_ID_PROPERTY}' = '{table_id}'"
         if keyed_by:
-            props += f", 'target.key' = '{keyed_by}'"
+            buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            props += f", 'target.key' = '{keyed_by}', '{BUCKETS_PROPERTY}' = '{buckets}'"
         folder = f"{self.location.rstrip('/')}/{table_id}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table_id)} ({body}, {quote(extra)} "
@@ -103,9 +108,16 @@ class Warehouse:
         """The stored rows of a target table, data columns only."""
         return self.spark.table(self.name(table_id)).select(*[col(c) for c in self.columns(table_id)])
 
+    def property(self, table_id: str, key: str) -> str | None:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table_id)} ({quote(key)})").collect()
+        value = rows[0]["value"] if rows else None
+        return None if value is None or "does not have property" in value else value
+
     def stored_table_id(self, table_id: str) -> str:
-        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table_id)} ({quote(TABLE_ID_PROPERTY)})").collect()
-        return rows[0]["value"] if rows else table_id
+        return self.property(table_id, TABLE_ID_PROPERTY) or table_id
+
+    def buckets(self, table_id: str) -> int:
+        return int(self.property(table_id, BUCKETS_PROPERTY) or self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
     def append(self, table_id: str, rows: DataFrame, load_run: str) -> None:
         """Write ``rows`` (already fitted) as load run ``load_run``; rewriting a run replaces it."""
@@ -114,48 +126,58 @@ class Warehouse:
         # The table is created with dynamic partition overwrite: only this run's partition is replaced.
         ordered.write.insertInto(self.name(table_id), overwrite=True)
 
+    def load_keyed(self, table_id: str, rows: DataFrame, key: str) -> None:
+        """First load of a keyed table: write every row into its key's hash bucket in one job."""
+        names = self.columns(table_id)
+        bucketed = rows.select(*[col(c) for c in names], _bucket_of(key, self.buckets(table_id)).alias(BUCKET))
+        bucketed.write.insertInto(self.name(table_id), overwrite=True)
+
     def upsert(
         self,
         table_id: str,
         rows: DataFrame,
         key: str,
         replaced_keys: DataFrame | None = None,
-        buckets: int = DEFAULT_BUCKETS,
     ) -> None:
         """Replace the stored rows of every key in ``rows`` (and in ``replaced_keys``) by ``rows``.
 
-        Only the hash buckets those keys fall in are read and rewritten. The merged buckets are
-        first written to a staging folder, which also cuts the lineage to the table being replaced.
+        Only the hash buckets those keys fall in are read (partition pruning) and rewritten. The
+        merged buckets are first written to a staging folder, which also cuts the lineage to the
+        table being replaced.
         """
         names = self.columns(table_id)
-        bucket_of = F.pmod(F.xxhash64(col(key)), F.lit(buckets)).cast("int")
-        new = rows.select(*[col(c) for c in names]).withColumn(BUCKET, bucket_of)
+        bucket = _bucket_of(key, self.buckets(table_id))
+        new = rows.select(*[col(c) for c in names], bucket.alias(BUCKET))
         keys = new.select(col(key))
         if replaced_keys is not None:
             keys = keys.unionByName(replaced_keys.select(col(key)))
         keys = keys.where(col(key).isNotNull()).distinct()
-        touched = keys.select(bucket_of.alias(BUCKET)).distinct()
-        # At most ``buckets`` rows: a proven bound, so broadcasting it is safe at any data size.
-        stored = self.spark.table(self.name(table_id)).join(F.broadcast(touched), BUCKET, "left_semi")
+        # At most ``buckets`` values: a proven bound on what reaches the driver.
+        touched = sorted(r[0] for r in keys.select(bucket.alias(BUCKET)).distinct().collect())
+        if not touched:
+            return
+        stored = self.spark.table(self.name(table_id)).where(col(BUCKET).isin(touched))
         kept = stored.join(keys, key, "left_anti").select(*[col(c) for c in names], col(BUCKET))
-        merged = kept.unionByName(new)
         staging = work_dir(self.spark, f"upsert-{catalog_name(table_id)}")
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.parquet(staging).select(*[col(c) for c in names], col(BUCKET))
-        # Dynamic overwrite only replaces buckets that still have rows; a bucket whose every key
+        kept.unionByName(new).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        written = {int(m.group(1)) for f in staged.inputFiles() if (m := re.search(rf"{BUCKET}=(\d+)", f))}
+        # Dynamic overwrite replaces only buckets that still have rows; a bucket whose every key
         # was removed is dropped explicitly.
-        emptied = touched.join(staged.select(BUCKET).distinct(), BUCKET, "left_anti")
-        if emptied.limit(1).count():
-            for r in emptied.collect():
-                self.spark.sql(
-                    f"ALTER TABLE {self.name(table_id)} DROP IF EXISTS PARTITION ({quote(BUCKET)} = {int(r[BUCKET])})"
-                )
-        staged.write.insertInto(self.name(table_id), overwrite=True)
+        for b in touched:
+            if b not in written:
+                self.spark.sql(f"ALTER TABLE {self.name(table_id)} DROP IF EXISTS PARTITION ({quote(BUCKET)} = {int(b)})")
+        if written:
+            staged.select(*[col(c) for c in names], col(BUCKET)).write.insertInto(self.name(table_id), overwrite=True)
 
     def row_count(self, table_id: str) -> int:
         return self.spark.table(self.name(table_id)).count()
 
 
+def _bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(col(key)), F.lit(buckets)).cast("int")
+
+
 def stored_schema(spark: SparkSession, qualified: str):
     """Field name, Spark type text, declared varchar bound and nullability of a stored table."""
     out = []
