@@ -11,7 +11,7 @@ from unfurl.functions.paths import col
 from unfurl.jobs import common
 from unfurl.operators.unnest import count_elements
 from unfurl.plans.migrate import QUARANTINE, fresh_warehouse, load_tables, migrate
-from unfurl.plans.tables import plan_tables, source_rows
+from unfurl.plans.tables import plan_tables, row_id_column, source_rows
 from unfurl.operators.project import plan_fields
 from unfurl.session import run_id
 from unfurl.sinks.warehouse import Warehouse
@@ -87,16 +87,6 @@ def migrate_rerun_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def _key_column(table, columns: list[str]) -> str | None:
-    for c in columns:
-        if c.lower() == "_id":
-            return c
-    for child, _ in table.inherit:
-        if child in columns:
-            return child
-    return None
-
-
 def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """After one migration into empty targets: source elements, loaded rows and distinct ids per table.
 
@@ -118,7 +108,7 @@ def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = []
     for t in m.tables.values():
         stored = warehouse.read(t.table_id)
-        key = _key_column(t, stored.columns)
+        key = row_id_column(t, stored.columns)
         distinct = F.countDistinct(col(key)) if key else F.lit(0)
         loaded.append(
             stored.agg(F.count(F.lit(1)).alias("target_rows"), distinct.cast("long").alias("distinct_ids")).select(

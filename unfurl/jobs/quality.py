@@ -13,7 +13,7 @@ from unfurl.jobs import common
 from unfurl.model import TargetColumn
 from unfurl.operators import quality
 from unfurl.plans.migrate import fresh_warehouse
-from unfurl.plans.tables import source_rows, transformed
+from unfurl.plans.tables import row_id_column, source_rows, transformed
 from unfurl.session import run_id
 from unfurl.sources.json_lines import is_object, parse_options
 
@@ -95,10 +95,7 @@ def quarantine_overlong_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         if table.target is None:
             continue
         rows = transformed(docs, m, table)
-        id_column = next((c for c in rows.columns if c.lower() == "_id"), None)
-        if id_column is None:
-            id_column = next((child for child, _ in table.inherit if child in rows.columns), None)
-        found = quality.overlong_values(rows, table.target, table.table_id, id_column, below=16777216)
+        found = quality.overlong_values(rows, table.target, table.table_id, row_id_column(table, rows.columns), below=16777216)
         if found is not None:
             frames.append(found)
     return reduce(DataFrame.unionByName, frames)

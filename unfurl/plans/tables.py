@@ -54,13 +54,23 @@ def plan_tables(
         fitted = failures = None
         if table.target is not None:
             fitted = fit(rows, table.target, lenient=lenient, zone=zone, table_id=table.table_id)
-            id_column = "_id" if any(c.lower() == "_id" for c in rows.columns) else None
-            failures = conversion_failures(rows, table.target, table.table_id, id_column=id_column, zone=zone)
+            failures = conversion_failures(rows, table.target, table.table_id, id_column=row_id_column(table, rows.columns), zone=zone)
             fitted.schema  # force analysis now
         out[table.table_id] = TablePlan(table, rows, fitted, failures)
     return out
 
 
+def row_id_column(table: Table, columns: list[str]) -> str | None:
+    """The column identifying a table's rows: its own ``_id``, else the one inherited from a parent ``_id``."""
+    for c in columns:
+        if c.lower() == "_id":
+            return c
+    for child, parent in table.inherit:
+        if parent.lower() == "_id" and child in columns:
+            return child
+    return None
+
+
 def field_report(docs: DataFrame, model: Model) -> list[tuple[str, int, str, bool, int]]:
     """For every field of every table: (table_id, ordinal, field key, resolves, columns emitted).
 
