@@ -167,15 +167,15 @@ class Model:
             model_id = ids[0]
         table_rows = [r for r in table_rows if r["model_id"] == model_id]
         wanted = {r["table_id"] for r in table_rows}
+        # Repeated definition rows are copies of each other, so keeping any one per position is exact.
         fields: dict[str, dict[int, Field]] = {}
-        for r in model_fields.where(model_fields.table_id.isin(list(wanted))).dropDuplicates(["table_id", "ordinal"]).collect():
+        for r in model_fields.where(model_fields.table_id.isin(list(wanted))).collect():
             fields.setdefault(r["table_id"], {})[r["ordinal"]] = Field(
                 id=r["field_id"], kind=r["field_type"], key=r["field_key"], label=r["label"]
             )
         targets: dict[str, dict[int, TargetColumn]] = {}
         if target_columns is not None:
-            rows = target_columns.where(target_columns.table_id.isin(list(wanted)))
-            for r in rows.dropDuplicates(["table_id", "ordinal"]).collect():
+            for r in target_columns.where(target_columns.table_id.isin(list(wanted))).collect():
                 targets.setdefault(r["table_id"], {})[r["ordinal"]] = TargetColumn(r["column_name"], r["target_type"])
         tables = []
         for r in table_rows:
@@ -213,6 +213,6 @@ def _target_from_dict(spec) -> tuple[TargetColumn, ...] | None:
 def target_tables_from_frame(target_columns: DataFrame) -> dict[str, tuple[TargetColumn, ...]]:
     """Target definitions per table from a ``(table_id, ordinal, column_name, target_type)`` table."""
     out: dict[str, dict[int, TargetColumn]] = {}
-    for r in target_columns.dropDuplicates(["table_id", "ordinal"]).collect():
+    for r in target_columns.collect():
         out.setdefault(r["table_id"], {})[r["ordinal"]] = TargetColumn(r["column_name"], r["target_type"])
     return {t: tuple(c for _, c in sorted(cols.items())) for t, cols in sorted(out.items())}

@@ -96,14 +96,18 @@ def load_tables(
     lenient: bool = True,
     zone: str = "UTC",
 ) -> LoadReport:
-    """Provision, plan and write the model's tables (all, or the named ones) for one load run."""
+    """Provision, plan and write the model's tables (all, or the named ones) for one load run.
+
+    Passing the ``load_run`` of an earlier, unfinished run resumes it; a new run id starts afresh.
+    """
+    resumed = load_run is not None
     load_run = load_run or new_run_id()
     plans = plan_tables(docs, model, lenient=lenient, zone=zone, tables=tables)
     missing = [t for t, p in plans.items() if p.fitted is None]
     if missing:
         raise ValueError(f"tables without target columns: {missing}")
     provision_model(warehouse, model, list(plans))
-    done = completed_tables(warehouse, load_run)
+    done = completed_tables(warehouse, load_run) if resumed else {}
     report = LoadReport(load_run)
     for table_id, plan in plans.items():
         if table_id in done:

@@ -39,7 +39,15 @@ class TablePlan:
     table: Table
     rows: DataFrame
     fitted: DataFrame | None
-    failures: DataFrame | None
+    zone: str = "UTC"
+
+    @property
+    def failures(self) -> DataFrame | None:
+        """Values the target cannot store (built on demand: only loads write them)."""
+        if self.table.target is None:
+            return None
+        id_column = row_id_column(self.table, self.rows.columns)
+        return conversion_failures(self.rows, self.table.target, self.table.table_id, id_column=id_column, zone=self.zone)
 
 
 def plan_tables(
@@ -51,12 +59,11 @@ def plan_tables(
         if tables is not None and table.table_id not in tables:
             continue
         rows = transformed(docs, model, table)
-        fitted = failures = None
+        fitted = None
         if table.target is not None:
             fitted = fit(rows, table.target, lenient=lenient, zone=zone, table_id=table.table_id)
-            failures = conversion_failures(rows, table.target, table.table_id, id_column=row_id_column(table, rows.columns), zone=zone)
             fitted.schema  # force analysis now
-        out[table.table_id] = TablePlan(table, rows, fitted, failures)
+        out[table.table_id] = TablePlan(table, rows, fitted, zone)
     return out
 
 

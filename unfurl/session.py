@@ -27,6 +27,9 @@ def local_session(cores: int = 8, app: str = "unfurl") -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Plans are built from many column expressions; capturing a Python call site for each
+        # one costs more than running the plan on small inputs.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 
