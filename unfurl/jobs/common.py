@@ -30,6 +30,12 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read(spark, tables_dir, DOCUMENTS)
 
 
+def document_reader(spark: SparkSession, tables_dir: str):
+    """Read the document collection with a given (narrowed) schema, so Parquet skips other members."""
+    path = f"{tables_dir.rstrip('/')}/{DOCUMENTS}.parquet"
+    return lambda schema: spark.read.schema(schema).parquet(path)
+
+
 def model(spark: SparkSession, tables_dir: str) -> Model:
     """The migration model stored beside the data (tables, ordered fields, target columns)."""
     return Model.from_frames(

@@ -21,7 +21,9 @@ from unfurl.sources.json_lines import malformed_lines, parse_documents
 def migrate_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate every model table of the collection into freshly provisioned targets; rows written per table."""
     m = common.model(spark, tables_dir)
-    report = migrate(common.documents(spark, tables_dir), m, fresh_warehouse(spark, "doc_warehouse"))
+    report = migrate(
+        common.documents(spark, tables_dir), m, fresh_warehouse(spark, "doc_warehouse"), reader=common.document_reader(spark, tables_dir)
+    )
     return report.to_frame(spark)
 
 
@@ -96,7 +98,7 @@ def reconcile_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = common.model(spark, tables_dir)
     docs = common.documents(spark, tables_dir)
     warehouse = fresh_warehouse(spark, "doc_warehouse")
-    migrate(docs, m, warehouse)
+    migrate(docs, m, warehouse, reader=common.document_reader(spark, tables_dir))
     exprs = []
     for t in m.tables.values():
         counted = F.count(F.lit(1)) if t.is_parent else F.sum(count_elements(docs, t.path))

@@ -61,7 +61,7 @@ def load_keep_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = target_tables_from_frame(common.read(spark, tables_dir, common.TARGET_COLUMNS))
     warehouse = fresh_warehouse(spark, "doc_warehouse")
     warehouse.provision(targets)
-    migrate(common.documents(spark, tables_dir), m, warehouse)
+    migrate(common.documents(spark, tables_dir), m, warehouse, reader=common.document_reader(spark, tables_dir))
     rows = []
     for table_id in targets:
         stored_id = warehouse.stored_table_id(table_id)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from unfurl.functions.paths import col, dots_to_underscores
 from unfurl.jobs import common
 from unfurl.operators.unnest import unnest, unnest_levels
-from unfurl.plans.migrate import load_tables, fresh_warehouse
+from unfurl.plans.migrate import fresh_warehouse, load_tables
+from unfurl.plans.tables import narrow, needed_members
 
 
 def unnest_array(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +48,9 @@ def unnest_chained(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = common.model(spark, tables_dir)
     charges = m.table(common.CHARGES)
     lines = m.parent_of(charges)
-    docs = common.documents(spark, tables_dir)
+    full = common.documents(spark, tables_dir)
+    # Read only the members the charges need: line id and model id, and the charges themselves.
+    docs = common.document_reader(spark, tables_dir)(narrow(full.schema, needed_members(m, charges)))
     line_rows = unnest(docs, lines.path, lines.inherit)
     charge_rows = unnest(line_rows, charges.path[len(lines.path):], charges.inherit)
     return charge_rows.select("_model_id", "kind", "rate", "_line_id")
@@ -78,7 +81,7 @@ def unnest_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _load_and_read(spark: SparkSession, tables_dir: str, tables: list[str], show: str) -> DataFrame:
     m = common.model(spark, tables_dir)
     warehouse = fresh_warehouse(spark, "doc_warehouse")
-    load_tables(common.documents(spark, tables_dir), m, warehouse, tables=tables)
+    load_tables(common.documents(spark, tables_dir), m, warehouse, tables=tables, reader=common.document_reader(spark, tables_dir))
     return dots_to_underscores(warehouse.read(show))
 
 

@@ -95,14 +95,16 @@ def load_tables(
     load_run: str | None = None,
     lenient: bool = True,
     zone: str = "UTC",
+    reader=None,
 ) -> LoadReport:
     """Provision, plan and write the model's tables (all, or the named ones) for one load run.
 
     Passing the ``load_run`` of an earlier, unfinished run resumes it; a new run id starts afresh.
+    ``reader`` lets each table read only the document members it needs (see ``plan_tables``).
     """
     resumed = load_run is not None
     load_run = load_run or new_run_id()
-    plans = plan_tables(docs, model, lenient=lenient, zone=zone, tables=tables)
+    plans = plan_tables(docs, model, lenient=lenient, zone=zone, tables=tables, reader=reader)
     missing = [t for t, p in plans.items() if p.fitted is None]
     if missing:
         raise ValueError(f"tables without target columns: {missing}")
@@ -121,10 +123,16 @@ def load_tables(
 
 
 def migrate(
-    docs: DataFrame, model: Model, warehouse: Warehouse, load_run: str | None = None, lenient: bool = True, zone: str = "UTC"
+    docs: DataFrame,
+    model: Model,
+    warehouse: Warehouse,
+    load_run: str | None = None,
+    lenient: bool = True,
+    zone: str = "UTC",
+    reader=None,
 ) -> LoadReport:
     """Migrate the whole collection: parent, child, grandchild and system tables."""
-    return load_tables(docs, model, warehouse, None, load_run, lenient, zone)
+    return load_tables(docs, model, warehouse, None, load_run, lenient, zone, reader)
 
 
 def quarantined(warehouse: Warehouse) -> DataFrame:

@@ -8,9 +8,11 @@ each level's inherited columns, and then projects its own fields. Each plan is a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from unfurl.model import Model, Table
 from unfurl.operators.conform import conversion_failures, fit
@@ -50,15 +52,75 @@ class TablePlan:
         return conversion_failures(self.rows, self.table.target, self.table.table_id, id_column=id_column, zone=self.zone)
 
 
+Need = dict  # member name (lower case) -> sub-need, or None for the whole value
+
+
+def _merge(a: Need | None, b: Need | None) -> Need | None:
+    if a is None or b is None:
+        return None
+    out = dict(a)
+    for k, v in b.items():
+        out[k] = _merge(out[k], v) if k in out else v
+    return out
+
+
+def _first(path: str) -> str:
+    return path.split(".")[0].lower()
+
+
+def needed_members(model: Model, table: Table) -> Need:
+    """Which document members a table's plan reads: its fields, inherited columns and array path."""
+    need: Need = {}
+    for f in table.fields:
+        need = _merge(need, {_first(f.id): None})
+    for level in reversed(model.lineage(table)[1:]):
+        holder = model.parent_of(level)
+        element = _merge(need, {child.lower(): None for child, _ in level.inherit})
+        nested: Need = element
+        for seg in reversed(level.path[len(holder.path):]):
+            nested = {seg.lower(): nested}
+        need = _merge({_first(parent): None for _, parent in level.inherit}, nested)
+    return need
+
+
+def narrow(schema: T.StructType, need: Need) -> T.StructType:
+    """The part of ``schema`` that ``need`` names; arrays of records are narrowed element-wise."""
+    fields = []
+    for f in schema.fields:
+        key = f.name.lower()
+        if key not in need:
+            continue
+        sub, dtype = need[key], f.dataType
+        if sub is not None and isinstance(dtype, T.StructType):
+            narrowed = narrow(dtype, sub)
+            dtype = narrowed if narrowed.fields else dtype
+        elif sub is not None and isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, T.StructType):
+            narrowed = narrow(dtype.elementType, sub)
+            dtype = T.ArrayType(narrowed if narrowed.fields else dtype.elementType, dtype.containsNull)
+        fields.append(T.StructField(f.name, dtype, f.nullable, f.metadata))
+    return T.StructType(fields)
+
+
 def plan_tables(
-    docs: DataFrame, model: Model, lenient: bool = True, zone: str = "UTC", tables: list[str] | None = None
+    docs: DataFrame,
+    model: Model,
+    lenient: bool = True,
+    zone: str = "UTC",
+    tables: list[str] | None = None,
+    reader: Callable[[T.StructType], DataFrame] | None = None,
 ) -> dict[str, TablePlan]:
-    """Plan every (or every named) model table; analysis errors surface here, before any write."""
+    """Plan every (or every named) model table; analysis errors surface here, before any write.
+
+    With ``reader`` (a function reading the collection with a given schema), each table reads
+    only the document members it needs, nested ones inside arrays included; Catalyst alone
+    prunes top-level columns but keeps whole array elements once they are exploded.
+    """
     out = {}
     for table in model.tables.values():
         if tables is not None and table.table_id not in tables:
             continue
-        rows = transformed(docs, model, table)
+        source = reader(narrow(docs.schema, needed_members(model, table))) if reader is not None else docs
+        rows = transformed(source, model, table)
         fitted = None
         if table.target is not None:
             fitted = fit(rows, table.target, lenient=lenient, zone=zone, table_id=table.table_id)
