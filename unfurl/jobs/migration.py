@@ -13,7 +13,7 @@ from unfurl.operators.unnest import count_elements
 from unfurl.plans.migrate import QUARANTINE, fresh_warehouse, load_tables, migrate
 from unfurl.plans.tables import plan_tables, row_id_column, source_rows
 from unfurl.operators.project import plan_fields
-from unfurl.session import run_id
+from unfurl.session import run_id, stage
 from unfurl.sinks.warehouse import Warehouse
 from unfurl.sources.json_lines import malformed_lines, parse_documents
 
@@ -35,7 +35,9 @@ def migrate_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = common.model(spark, tables_dir)
     lines = common.read(spark, tables_dir, common.JSON_EXPORT)
     warehouse = fresh_warehouse(spark, "doc_warehouse")
-    report = migrate(parse_documents(lines), m, warehouse)
+    # JSON is parsed once into staged Parquet; each table then reads only the members it needs.
+    docs, reader = stage(parse_documents(lines), "parsed-export")
+    report = migrate(docs, m, warehouse, reader=reader)
     broken = malformed_lines(lines, keep=["file_name", "line_no", "raw"])
     written = write_broken_lines(warehouse, broken, report.load_run)
     rows = sorted(report.rows_written.items()) + [(QUARANTINE, written)]

@@ -1,9 +1,9 @@
 """Keep one row per key: the version with the greatest ordering value.
 
-The winning (order, fingerprint) pair per key is found with a partial ``max`` aggregate, whole rows
-are then matched to it with a join, and exact copies collapse in a ``dropDuplicates`` that also
-aggregates map-side. No key's versions are ever gathered into one task, which matters when a
-single document was exported or changed a very large number of times.
+One ``max_by`` aggregate per key carries the winning row, ordered by (order value, row
+fingerprint) so that ties between different rows are broken the same way on every run. It is a
+partial aggregate: each task keeps one candidate per key before the shuffle, so a key with a very
+large number of versions never gathers them in one task, and no join back to the input is needed.
 """
 
 from __future__ import annotations
@@ -18,14 +18,11 @@ from unfurl.operators.quality import row_fingerprint
 def latest_rows(df: DataFrame, key: str, order: Column) -> DataFrame:
     """One row of ``df`` per non-NULL ``key``: greatest ``order`` (NULL lowest), ties broken by content."""
     names = df.columns
-    marked = df.where(col(key).isNotNull()).select(
-        *[col(c) for c in names], order.alias("__order"), row_fingerprint(df).alias("__fp")
+    ranking = F.struct(order.alias("order"), row_fingerprint(df).alias("fingerprint"))
+    winner = F.max_by(F.struct(*[col(c) for c in names]), ranking)
+    return (
+        df.where(col(key).isNotNull())
+        .groupBy(col(key).alias("__key"))
+        .agg(winner.alias("__row"))
+        .select(*[F.col("__row").getField(c).alias(c) for c in names])
     )
-    best = marked.groupBy(col(key).alias("__key")).agg(F.max(F.struct("__order", "__fp")).alias("__best"))
-    chosen = marked.join(
-        best,
-        (marked[key] == best["__key"])
-        & F.col("__order").eqNullSafe(F.col("__best.__order"))
-        & (F.col("__fp") == F.col("__best.__fp")),
-    )
-    return chosen.dropDuplicates([key]).select(*[col(c) for c in names])

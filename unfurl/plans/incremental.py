@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from unfurl.functions.paths import col
 from unfurl.model import Field, Model, TargetColumn
 from unfurl.plans.tables import plan_tables
+from unfurl.session import run_concurrently
 from unfurl.sinks.warehouse import Warehouse
 
 DOC_ID = "_doc_id"
@@ -80,11 +81,14 @@ def upsert_documents(
     if removed is not None:
         changed_ids = changed_ids.unionByName(removed)
     outputs = [(DOCUMENTS, keyed_docs)] + [(t, p.fitted) for t, p in plans.items() if p.fitted is not None]
-    for table_id, rows in outputs:
+
+    def write(table_id: str, rows: DataFrame):
         if initial:
-            warehouse.load_keyed(table_id, rows, DOC_ID)
-        else:
-            warehouse.upsert(table_id, rows, DOC_ID, replaced_keys=changed_ids)
+            return lambda: warehouse.load_keyed(table_id, rows, DOC_ID)
+        return lambda: warehouse.upsert(table_id, rows, DOC_ID, replaced_keys=changed_ids)
+
+    # Every table is rewritten independently (its own buckets), so the writes run side by side.
+    run_concurrently([write(t, rows) for t, rows in outputs])
 
 
 def store_watermark(warehouse: Warehouse, run: str, watermark: DataFrame) -> None:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from unfurl.model import Model, TargetColumn
 from unfurl.operators.conform import QUARANTINE_SCHEMA
 from unfurl.plans.tables import TablePlan, plan_tables
+from unfurl.session import run_concurrently
 from unfurl.session import run_id as new_run_id
 from unfurl.sinks.warehouse import LOAD_RUN, Warehouse
 
@@ -111,13 +112,24 @@ def load_tables(
     provision_model(warehouse, model, list(plans))
     done = completed_tables(warehouse, load_run) if resumed else {}
     report = LoadReport(load_run)
+
+    def load(table_id: str, plan: TablePlan):
+        def task() -> int:
+            rows = write_table(warehouse, plan, load_run)
+            record_complete(warehouse, load_run, table_id, rows)
+            return rows
+
+        return task
+
+    pending = []
     for table_id, plan in plans.items():
         if table_id in done:
             report.skipped.append(table_id)
             report.rows_written[table_id] = done[table_id]
-            continue
-        rows = write_table(warehouse, plan, load_run)
-        record_complete(warehouse, load_run, table_id, rows)
+        else:
+            pending.append((table_id, load(table_id, plan)))
+    # Tables are independent writes into separate targets, each recorded when it completes.
+    for (table_id, _), rows in zip(pending, run_concurrently([task for _, task in pending])):
         report.rows_written[table_id] = rows
     return report
 

@@ -66,6 +66,32 @@ def run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def run_concurrently(tasks, max_workers: int = 8):
+    """Run independent Spark actions from a few driver threads; results in task order.
+
+    Spark schedules the jobs side by side, so small per-table writes overlap instead of queueing.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
+def stage(df, purpose: str = "stage"):
+    """Write ``df`` once below the shared work folder; return it re-read and a narrowed reader.
+
+    The reader reads the staged rows with any sub-schema, so later plans skip unneeded columns.
+    """
+    path = work_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    return spark.read.parquet(path), (lambda schema: spark.read.schema(schema).parquet(path))
+
+
 def materialize(df, purpose: str = "stage"):
     """Write ``df`` once as Parquet below the shared work folder and read it back.
 

@@ -12,12 +12,15 @@ folder name.
 Append tables are partitioned by the load run that wrote them. An append writes one new partition,
 so appends never deduplicate, while writing the same run again replaces only that run's partition:
 a restarted run cannot append its rows twice. Keyed tables are partitioned by a hash bucket of their
-key, and an upsert rewrites only the buckets its keys fall in.
+key, and an upsert rewrites only the buckets its keys fall in, into a new folder that the bucket's
+partition is then switched to. Tables are external (they live at a given folder), so dropping a
+partition never deletes files.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,7 +88,7 @@ class Warehouse:
         if keyed_by:
             buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
             props += f", 'target.key' = '{keyed_by}', '{BUCKETS_PROPERTY}' = '{buckets}'"
-        folder = f"{self.location.rstrip('/')}/{table_id}"
+        folder = self.folder(table_id)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table_id)} ({body}, {quote(extra)} "
             f"{'INT' if keyed_by else 'STRING'}) USING parquet "
@@ -132,6 +135,9 @@ class Warehouse:
         bucketed = rows.select(*[col(c) for c in names], _bucket_of(key, self.buckets(table_id)).alias(BUCKET))
         bucketed.write.insertInto(self.name(table_id), overwrite=True)
 
+    def folder(self, table_id: str) -> str:
+        return f"{self.location.rstrip('/')}/{table_id}"
+
     def upsert(
         self,
         table_id: str,
@@ -141,9 +147,11 @@ class Warehouse:
     ) -> None:
         """Replace the stored rows of every key in ``rows`` (and in ``replaced_keys``) by ``rows``.
 
-        Only the hash buckets those keys fall in are read (partition pruning) and rewritten. The
-        merged buckets are first written to a staging folder, which also cuts the lineage to the
-        table being replaced.
+        Only the hash buckets those keys fall in are read (partition pruning) and rewritten: the
+        merged buckets are written once into a new version folder of the table, and each touched
+        bucket partition is then pointed at its new folder in the catalog (a metadata change).
+        Superseded bucket files are left in place, never deleted, until an operator removes them.
+        A reader may see some buckets already switched while the swap runs.
         """
         names = self.columns(table_id)
         bucket = _bucket_of(key, self.buckets(table_id))
@@ -158,17 +166,22 @@ class Warehouse:
             return
         stored = self.spark.table(self.name(table_id)).where(col(BUCKET).isin(touched))
         kept = stored.join(keys, key, "left_anti").select(*[col(c) for c in names], col(BUCKET))
-        staging = work_dir(self.spark, f"upsert-{catalog_name(table_id)}")
-        kept.unionByName(new).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        written = {int(m.group(1)) for f in staged.inputFiles() if (m := re.search(rf"{BUCKET}=(\d+)", f))}
-        # Dynamic overwrite replaces only buckets that still have rows; a bucket whose every key
-        # was removed is dropped explicitly.
+        version = f"{self.folder(table_id)}/_versions/{uuid.uuid4().hex[:16]}"
+        kept.unionByName(new).write.partitionBy(BUCKET).parquet(version)
+        written = {
+            int(m.group(1)) for f in self.spark.read.parquet(version).inputFiles() if (m := re.search(rf"{BUCKET}=(\d+)", f))
+        }
+        name = self.name(table_id)
         for b in touched:
-            if b not in written:
-                self.spark.sql(f"ALTER TABLE {self.name(table_id)} DROP IF EXISTS PARTITION ({quote(BUCKET)} = {int(b)})")
-        if written:
-            staged.select(*[col(c) for c in names], col(BUCKET)).write.insertInto(self.name(table_id), overwrite=True)
+            spec = f"PARTITION ({quote(BUCKET)} = {int(b)})"
+            if b in written:
+                where = f"{version}/{BUCKET}={int(b)}"
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{where}'")
+                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{where}'")
+            else:
+                # Every key of this bucket was removed; the table is external, so its files stay.
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+        self.spark.catalog.refreshTable(f"{self.namespace}.{catalog_name(table_id)}")
 
     def row_count(self, table_id: str) -> int:
         return self.spark.table(self.name(table_id)).count()

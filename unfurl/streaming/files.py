@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from unfurl.model import Model, TargetColumn
 from unfurl.plans.migrate import QUARANTINE, provision_model, write_table
 from unfurl.plans.tables import plan_tables
-from unfurl.session import materialize
+from unfurl.session import materialize, run_concurrently, stage
 from unfurl.sinks.warehouse import Warehouse
 from unfurl.sources.json_lines import malformed_lines, parse_documents
 
@@ -60,9 +60,10 @@ def ingest_json_files(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         run = f"stream-{batch_id}"
         staged = materialize(batch, f"json-files-{batch_id}")
-        for plan in plan_tables(parse_documents(staged), model).values():
-            write_table(warehouse, plan, run)
-        warehouse.append(BROKEN_LINES, malformed_lines(staged, keep=["file_name", "line_no", "raw"]), run)
+        docs, reader = stage(parse_documents(staged), f"json-docs-{batch_id}")
+        tasks = [lambda plan=plan: write_table(warehouse, plan, run) for plan in plan_tables(docs, model, reader=reader).values()]
+        tasks.append(lambda: warehouse.append(BROKEN_LINES, malformed_lines(staged, keep=["file_name", "line_no", "raw"]), run))
+        run_concurrently(tasks)
 
     writer = lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
