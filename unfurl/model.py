@@ -32,6 +32,7 @@ class Field:
     kind: str
     key: str | None = None
     label: str | None = None
+    ordinal: int | None = None
 
 
 @dataclass(frozen=True)
@@ -171,7 +172,7 @@ class Model:
         fields: dict[str, dict[int, Field]] = {}
         for r in model_fields.where(model_fields.table_id.isin(list(wanted))).collect():
             fields.setdefault(r["table_id"], {})[r["ordinal"]] = Field(
-                id=r["field_id"], kind=r["field_type"], key=r["field_key"], label=r["label"]
+                id=r["field_id"], kind=r["field_type"], key=r["field_key"], label=r["label"], ordinal=r["ordinal"]
             )
         targets: dict[str, dict[int, TargetColumn]] = {}
         if target_columns is not None:
@@ -201,7 +202,7 @@ def _ordered(tables) -> dict[str, Table]:
 
 
 def _fields_from_dict(spec: dict[str, dict[str, Any]]) -> tuple[Field, ...]:
-    return tuple(Field(id=d["Id"], kind=d["Type"], key=k, label=d.get("Name")) for k, d in spec.items())
+    return tuple(Field(id=d["Id"], kind=d["Type"], key=k, label=d.get("Name"), ordinal=i) for i, (k, d) in enumerate(spec.items(), 1))
 
 
 def _target_from_dict(spec) -> tuple[TargetColumn, ...] | None:

@@ -81,11 +81,13 @@ def write_table(warehouse: Warehouse, plan: TablePlan, load_run: str) -> int:
     """Write one fitted table and its quarantine rows for ``load_run``; returns the rows written."""
     observation = Observation(f"rows_{abs(hash((plan.table.table_id, load_run)))}")
     counted = plan.fitted.observe(observation, F.count(F.lit(1)).alias("rows"))
-    warehouse.append(plan.table.table_id, counted, load_run)
-    rows = int(observation.get["rows"])
-    if plan.failures is not None:
-        warehouse.append(QUARANTINE, plan.failures, f"{load_run}:{plan.table.table_id}")
-    return rows
+    tasks = [lambda: warehouse.append(plan.table.table_id, counted, load_run)]
+    failures = plan.failures
+    if failures is not None:
+        # The quarantine scan reads only the id and converted columns; it runs beside the load.
+        tasks.append(lambda: warehouse.append(QUARANTINE, failures, f"{load_run}:{plan.table.table_id}"))
+    run_concurrently(tasks)
+    return int(observation.get["rows"])
 
 
 def load_tables(

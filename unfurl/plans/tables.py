@@ -148,6 +148,7 @@ def field_report(docs: DataFrame, model: Model) -> list[tuple[str, int, str, boo
     report = []
     for table in model.tables.values():
         schema = source_rows(docs, model, table).schema
-        for ordinal, plan in enumerate(plan_fields(schema, table.fields), start=1):
+        for position, plan in enumerate(plan_fields(schema, table.fields), start=1):
+            ordinal = plan.field.ordinal if plan.field.ordinal is not None else position
             report.append((table.table_id, ordinal, plan.field.key or plan.field.id, plan.resolved, len(plan.named)))
     return report
