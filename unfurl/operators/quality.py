@@ -160,8 +160,10 @@ def approx_profile_paths(df: DataFrame, lg_nominal_entries: int = 14) -> DataFra
     paths = [(p, t) for p, t in scalar_paths(df.schema) if is_countable(t)]
     aggs = []
     for p, t in paths:
+        # The sketch skips empty strings, so every key gets a one-character prefix.
+        key = F.concat(F.lit("="), _distinct_key(path_column(p), t))
         aggs.append(F.count(path_column(p)).alias(f"n::{p}"))
-        aggs.append(F.theta_sketch_estimate(F.theta_sketch_agg(_distinct_key(path_column(p), t), lg_nominal_entries)).alias(f"d::{p}"))
+        aggs.append(F.theta_sketch_estimate(F.theta_sketch_agg(key, lg_nominal_entries)).alias(f"d::{p}"))
     row = df.agg(*aggs)
     pairs = F.array(
         *[

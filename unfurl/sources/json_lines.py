@@ -68,10 +68,27 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
+def is_single_value(text: Column) -> Column:
+    """True when ``text`` holds one JSON value and nothing after it.
+
+    Spark's JSON readers stop after the first complete value and ignore what follows, so the
+    text is also parsed inside ``[...]``: trailing junk or a second value breaks that array or
+    gives it more than one element.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), STRICT_JSON)
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+
+
 def is_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object."""
     checked = _checked(text)
-    return ~is_blank(text) & checked.isNotNull() & checked.getField(CORRUPT).isNull()
+    return (
+        ~is_blank(text)
+        & F.ltrim(text).startswith("{")
+        & checked.isNotNull()
+        & checked.getField(CORRUPT).isNull()
+        & is_single_value(text)
+    )
 
 
 def is_json_value(text: Column) -> Column:
@@ -81,9 +98,9 @@ def is_json_value(text: Column) -> Column:
         T.StructType([T.StructField("v", T.StringType()), T.StructField(CORRUPT, T.StringType())]),
         {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT},
     )
-    # The wrapper rejects trailing junk after a value, which the variant parser tolerates; the
-    # variant parser rejects text that only becomes valid inside the wrapper.
-    return wrapped.getField(CORRUPT).isNull() & F.try_parse_json(text).isNotNull()
+    # Each check catches what another lets through: the object wrapper a bare fragment, the
+    # variant parser text that only becomes valid inside a wrapper, the array wrapper trailing junk.
+    return wrapped.getField(CORRUPT).isNull() & F.try_parse_json(text).isNotNull() & is_single_value(text)
 
 
 def malformed_reason(text: Column) -> Column:
