@@ -7,8 +7,9 @@ NULL and empty arrays yield no rows, NULL elements are skipped and repeated elem
 Inheritance takes listed parent columns along, as ``(child_col, parent_col)`` pairs. A member the
 element already has keeps its position and type, and only its NULLs are filled from the parent
 (cast to the member's type). A new column is appended after the members, in pair order, with the
-parent's type. Nested arrays are unnested level by level, each from the rows of the level above,
-so inheritance is transitive.
+parent's type. A pair whose parent column the rows lack is skipped, as an absent field would be.
+Nested arrays are unnested level by level, each from the rows of the level above, so inheritance
+is transitive.
 """
 
 from __future__ import annotations
@@ -42,12 +43,14 @@ def unnest(
         raise ValueError(f"{path!r} is not an array of records in the rows being unnested")
     element_type: T.StructType = array.dtype.elementType
 
-    parents = []
-    for i, (_, parent_col) in enumerate(inherit):
+    # A parent column the rows lack is schema drift: that pair is skipped, like an absent field.
+    pairs = []
+    for i, (child_col, parent_col) in enumerate(inherit):
         source = resolve_in(df.schema, parent_col, case_sensitive)
-        if source is None:
-            raise ValueError(f"inherited column {parent_col!r} does not resolve in the parent rows")
-        parents.append((source, _inherit_alias(i)))
+        if source is not None:
+            pairs.append((child_col, (source, _inherit_alias(i))))
+    inherit = [child for child, _ in pairs]
+    parents = [p for _, p in pairs]
 
     exploded = df.select(F.explode(array.column).alias(ELEMENT), *[s.column.alias(a) for s, a in parents]).where(
         F.col(ELEMENT).isNotNull()
@@ -59,7 +62,7 @@ def unnest(
     columns = []
     for f in element_type.fields:
         value = F.col(ELEMENT).getField(f.name)
-        for (child_col, _), (source, alias) in zip(inherit, parents):
+        for child_col, (source, alias) in zip(inherit, parents):
             if same(child_col, f.name):
                 fill = F.col(alias)
                 if source.dtype != f.dataType:
@@ -68,7 +71,7 @@ def unnest(
                 break
         columns.append(value.alias(f.name))
     present = [f.name for f in element_type.fields]
-    for (child_col, _), (_, alias) in zip(inherit, parents):
+    for child_col, (_, alias) in zip(inherit, parents):
         if not any(same(child_col, name) for name in present):
             columns.append(F.col(alias).alias(child_col))
             present.append(child_col)
