@@ -133,7 +133,9 @@ class Warehouse:
         """First load of a keyed table: write every row into its key's hash bucket in one job."""
         names = self.columns(table_id)
         bucketed = rows.select(*[col(c) for c in names], _bucket_of(key, self.buckets(table_id)).alias(BUCKET))
-        bucketed.write.insertInto(self.name(table_id), overwrite=True)
+        # Rows are clustered by bucket so each bucket gets a few files, not one per task; AQE
+        # splits a bucket that holds a very large share of the rows.
+        bucketed.hint("rebalance", BUCKET).write.insertInto(self.name(table_id), overwrite=True)
 
     def folder(self, table_id: str) -> str:
         return f"{self.location.rstrip('/')}/{table_id}"
@@ -167,7 +169,7 @@ class Warehouse:
         stored = self.spark.table(self.name(table_id)).where(col(BUCKET).isin(touched))
         kept = stored.join(keys, key, "left_anti").select(*[col(c) for c in names], col(BUCKET))
         version = f"{self.folder(table_id)}/_versions/{uuid.uuid4().hex[:16]}"
-        kept.unionByName(new).write.partitionBy(BUCKET).parquet(version)
+        kept.unionByName(new).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(version)
         written = {
             int(m.group(1)) for f in self.spark.read.parquet(version).inputFiles() if (m := re.search(rf"{BUCKET}=(\d+)", f))
         }
