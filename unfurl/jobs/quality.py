@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from unfurl.functions import convert
 from unfurl.functions.paths import col
 from unfurl.jobs import common
 from unfurl.model import TargetColumn
@@ -179,10 +178,3 @@ def diff_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(in_c & in_e, F.col("c_status").eqNullSafe(F.col("e_status"))).alias("same_status"),
     )
 
-
-def load_bound(target: tuple[TargetColumn, ...], name: str) -> int | None:
-    for c in target:
-        if c.name.lower() == name.lower():
-            family, args = convert.parse_target_type(c.type)
-            return args[0] if family == "text" and args else None
-    return None

@@ -160,7 +160,12 @@ class Model:
 
         Repeated definition rows are dropped; rows for tables of other models are ignored.
         """
-        table_rows = [r.asDict(recursive=True) for r in model_tables.collect()]
+        from unfurl.session import run_concurrently
+
+        # The three small tables are read side by side.
+        frames = [model_tables, model_fields] + ([target_columns] if target_columns is not None else [])
+        collected = run_concurrently([f.collect for f in frames])
+        table_rows = [r.asDict(recursive=True) for r in collected[0]]
         if model_id is None:
             ids = sorted({r["model_id"] for r in table_rows})
             if len(ids) != 1:
@@ -170,13 +175,13 @@ class Model:
         wanted = {r["table_id"] for r in table_rows}
         # Repeated definition rows are copies of each other, so keeping any one per position is exact.
         fields: dict[str, dict[int, Field]] = {}
-        for r in model_fields.where(model_fields.table_id.isin(list(wanted))).collect():
+        for r in (r for r in collected[1] if r["table_id"] in wanted):
             fields.setdefault(r["table_id"], {})[r["ordinal"]] = Field(
                 id=r["field_id"], kind=r["field_type"], key=r["field_key"], label=r["label"], ordinal=r["ordinal"]
             )
         targets: dict[str, dict[int, TargetColumn]] = {}
         if target_columns is not None:
-            for r in target_columns.where(target_columns.table_id.isin(list(wanted))).collect():
+            for r in (r for r in collected[2] if r["table_id"] in wanted):
                 targets.setdefault(r["table_id"], {})[r["ordinal"]] = TargetColumn(r["column_name"], r["target_type"])
         tables = []
         for r in table_rows:
