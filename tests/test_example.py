@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from unfurl.model import Model, TargetColumn
 from unfurl.operators.conform import fit
-from unfurl.plans.migrate import fresh_warehouse, migrate
+from unfurl.plans.migrate import fresh_warehouse, load_tables, migrate
 from unfurl.plans.tables import plan_tables
+from unfurl.session import run_id
 from unfurl.sources.collection import from_records
 
 USER = "struct<_id:string,Name:string,Kind:string>"
@@ -157,3 +158,22 @@ def test_row_counts_follow_documents_and_non_null_elements(spark, docs):
     target = [TargetColumn("_id", "varchar(1)"), TargetColumn("qty", "NUMBER(38,0)")]
     # Fitting already fitted rows changes nothing.
     assert sorted(map(tuple, fit(fitted, target).collect()), key=repr) == sorted(map(tuple, fitted.collect()), key=repr)
+
+
+def test_a_resumed_run_skips_recorded_tables_and_rewrites_the_rest(spark, example):
+    docs, model = example
+    warehouse = fresh_warehouse(spark, "example")
+    run = run_id()
+    first = load_tables(docs, model, warehouse, tables=["purchase_order"], load_run=run)
+    assert first.skipped == [] and first.rows_written == {"purchase_order": 2}
+    # A write that completed but was never recorded, as when a run stops right after it.
+    system = plan_tables(docs, model, tables=["system_table_1"])["system_table_1"]
+    warehouse.provision({"system_table_1": system.table.target})
+    warehouse.append("system_table_1", system.fitted, run)
+    resumed = load_tables(docs, model, warehouse, load_run=run)
+    assert resumed.skipped == ["purchase_order"]
+    assert warehouse.read("purchase_order").count() == 2
+    assert warehouse.read("system_table_1").count() == 3
+    again = load_tables(docs, model, warehouse, load_run=run)
+    assert sorted(again.skipped) == sorted(model.tables)
+    assert warehouse.read("purchase_order.child_table_1").count() == 3
