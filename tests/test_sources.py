@@ -10,6 +10,7 @@ import pytest
 
 from unfurl.jobs import common
 from unfurl.plans.tables import plan_tables
+from unfurl.sinks.files import append_files, text_ready
 from unfurl.sources.collection import read_collection
 from unfurl.sources.json_lines import document_schema
 
@@ -50,3 +51,15 @@ def test_a_json_array_read_as_lines_fails_instead_of_giving_null_rows(spark):
         json.dump([{"_id": "a"}, {"_id": "b"}], out, indent=2)
     with pytest.raises(Exception):
         read_collection(spark, folder, schema="_id string", fmt="jsonl").collect()
+
+
+def test_json_text_sink_round_trip_keeps_fixed_timestamps(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    model = common.model(spark, tables_dir)
+    fitted = plan_tables(common.documents(spark, tables_dir), model, tables=["system_table_1"])["system_table_1"].fitted
+    folder = os.path.join(tempfile.mkdtemp(prefix="unfurl-sources-"), "audit")
+    append_files(text_ready(fitted), folder, fmt="json", ignoreNullFields="false")
+    back = spark.read.schema(text_ready(fitted).schema).json(folder)
+    assert _rows(back) == _rows(text_ready(fitted))
+    texts = [r[0] for r in back.select("`_created_at.value`").where("`_created_at.value` IS NOT NULL").collect()]
+    assert texts and all(len(t) == 26 and t[10] == " " and t[19] == "." for t in texts)
