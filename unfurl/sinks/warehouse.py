@@ -150,10 +150,10 @@ class Warehouse:
         """Replace the stored rows of every key in ``rows`` (and in ``replaced_keys``) by ``rows``.
 
         Only the hash buckets those keys fall in are read (partition pruning) and rewritten: the
-        merged buckets are written once into a new version folder of the table, and each touched
-        bucket partition is then pointed at its new folder in the catalog (a metadata change).
-        Superseded bucket files are left in place, never deleted, until an operator removes them.
-        A reader may see some buckets already switched while the swap runs.
+        merged buckets are written once into a new version folder of the table, and the touched
+        bucket partitions are then re-attached at their new folders in the catalog (a metadata
+        change). Superseded bucket files are left in place, never deleted, until an operator
+        removes them. A reader may see the touched buckets missing while the switch runs.
         """
         names = self.columns(table_id)
         bucket = _bucket_of(key, self.buckets(table_id))
@@ -174,15 +174,16 @@ class Warehouse:
             int(m.group(1)) for f in self.spark.read.parquet(version).inputFiles() if (m := re.search(rf"{BUCKET}=(\d+)", f))
         }
         name = self.name(table_id)
-        for b in touched:
-            spec = f"PARTITION ({quote(BUCKET)} = {int(b)})"
-            if b in written:
-                where = f"{version}/{BUCKET}={int(b)}"
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {spec} LOCATION '{where}'")
-                self.spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{where}'")
-            else:
-                # Every key of this bucket was removed; the table is external, so its files stay.
-                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}")
+        # Two catalog statements per upsert, whatever the number of buckets: the touched bucket
+        # partitions are detached (the table is external, so no file is deleted) and those that
+        # still hold rows are attached again at their new folders.
+        dropped = ", ".join(f"PARTITION ({quote(BUCKET)} = {int(b)})" for b in touched)
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {dropped}")
+        if written:
+            added = " ".join(
+                f"PARTITION ({quote(BUCKET)} = {int(b)}) LOCATION '{version}/{BUCKET}={int(b)}'" for b in sorted(written)
+            )
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
         self.spark.catalog.refreshTable(f"{self.namespace}.{catalog_name(table_id)}")
 
     def row_count(self, table_id: str) -> int:
