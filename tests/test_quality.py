@@ -117,3 +117,13 @@ def test_upsert_replaces_and_removes_keys_only_in_their_buckets(spark):
     got = {r["k"]: r["v"] for r in warehouse.read("kv").collect()}
     expected = {f"k{i}": i for i in range(40) if i not in (3, 4)} | {"k1": 100, "k2": 200, "new": 7}
     assert got == expected
+
+
+def test_upsert_can_remove_every_key_of_a_table(spark):
+    warehouse = fresh_warehouse(spark, "test")
+    columns = (TargetColumn("k", "string"), TargetColumn("v", "int"))
+    warehouse.provision({"kv": columns}, keyed={"kv": "k"})
+    warehouse.load_keyed("kv", spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "k")
+    nothing = spark.createDataFrame([], "k string, v int")
+    warehouse.upsert("kv", nothing, "k", replaced_keys=spark.createDataFrame([("a",), ("b",)], "k string"))
+    assert warehouse.read("kv").count() == 0

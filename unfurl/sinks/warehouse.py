@@ -170,9 +170,7 @@ class Warehouse:
         kept = stored.join(keys, key, "left_anti").select(*[col(c) for c in names], col(BUCKET))
         version = f"{self.folder(table_id)}/_versions/{uuid.uuid4().hex[:16]}"
         kept.unionByName(new).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(version)
-        written = {
-            int(m.group(1)) for f in self.spark.read.parquet(version).inputFiles() if (m := re.search(rf"{BUCKET}=(\d+)", f))
-        }
+        written = self._partition_values(version, BUCKET)
         name = self.name(table_id)
         # Two catalog statements per upsert, whatever the number of buckets: the touched bucket
         # partitions are detached (the table is external, so no file is deleted) and those that
@@ -186,6 +184,20 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {added}")
         self.spark.catalog.refreshTable(f"{self.namespace}.{catalog_name(table_id)}")
 
+    def _partition_values(self, folder: str, column: str) -> set[int]:
+        """Integer values of the ``column=value`` sub-folders of ``folder`` (none when it has none)."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return set()
+        values = set()
+        for status in fs.listStatus(path):
+            m = re.fullmatch(rf"{column}=(\d+)", status.getPath().getName())
+            if status.isDirectory() and m:
+                values.add(int(m.group(1)))
+        return values
+
     def row_count(self, table_id: str) -> int:
         return self.spark.table(self.name(table_id)).count()
 
