@@ -7,7 +7,6 @@ setting gets a fresh temporary folder, because there a local folder is shared by
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -47,18 +46,18 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for its tables and checkpoints"
         )
     root = tempfile.mkdtemp(prefix="unfurl-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return spark.sparkContext.getCheckpointDir() or root
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder below the shared checkpoint folder for one job run."""
+    """A new, unique folder name below the shared checkpoint folder for one job run.
+
+    Nothing is created here: Spark's writers, the catalog and streaming queries create the
+    folders they write, on whatever file system the checkpoint folder lives.
+    """
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/unfurl/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/unfurl/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def run_id() -> str:
