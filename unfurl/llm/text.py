@@ -129,6 +129,13 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
+def hash_ranges(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash the words from each ``first`` to its ``last`` (exclusive), whatever their number."""
+    power, inverse = _powers(1 << max(22, len(hashes).bit_length()))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[: len(hashes)], dtype=np.uint64)))
+    return mix((total[last] - total[first]) * inverse[first] + (last - first).astype(np.uint64))
+
+
 def shingle_sets(words: Words, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct shingles, sorted. A shorter text has its whole word sequence as one."""
     hashed = windows(words.hashes, width)
