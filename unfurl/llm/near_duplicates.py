@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from unfurl.llm import text
 from unfurl.llm.components import connected_components
+from unfurl.llm.members import listed, unlisted
 from unfurl.session import materialize
 
 SHINGLE_WORDS = 5
@@ -169,8 +170,9 @@ def _confirm(percent: int):
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     pairs = materialize(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = materialize(docs.select(F.col("doc_id").cast("bigint"), "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "candidate-texts")
+    wanted = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "candidate-ids")
+    texts = listed(docs.select(F.col("doc_id").cast("bigint"), "text"), wanted)
+    texts = materialize(texts.dropDuplicates(["doc_id"]), "candidate-texts")
     first = texts.toDF("a", "text_a")
     second = texts.toDF("b", "text_b")
     return materialize(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a bigint, b bigint"), "links")
@@ -199,4 +201,4 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 def deduplicate(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Keep one document of each group of near duplicates; all columns stay as they are."""
     dropped = materialize(near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct(), "duplicates")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return unlisted(docs, dropped)

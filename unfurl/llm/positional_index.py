@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from unfurl.llm import text
+from unfurl.llm.members import unlisted
 from unfurl.session import materialize
 
 IS_WORD = text.byte_class(bytes([*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]))
@@ -222,4 +223,4 @@ def search(index: DataFrame, benchmark: DataFrame, width: int = 10, slack: int =
 def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """Drop the documents that hold a benchmark phrase; all other rows stay as they are."""
     hits = materialize(search(build_index(docs), benchmark, width).where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(hits, docs["doc_id"] == hits["doc_id"], "left_anti")
+    return unlisted(docs, hits)

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from unfurl.llm.members import unlisted
 from unfurl.llm.statistics import FEATURES, labelled_sample, statistics
 from unfurl.session import materialize
 
@@ -110,4 +111,4 @@ def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     Documents without id cannot be looked up again and stay.
     """
     bad = materialize(classify(docs, labels).where(F.col("score") < threshold).select("doc_id").distinct(), "rejected")
-    return docs.join(bad, docs["doc_id"] == bad["doc_id"], "left_anti")
+    return unlisted(docs, bad)
