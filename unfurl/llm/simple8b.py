@@ -25,15 +25,14 @@ def encode(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     selector = np.where(wide, ESCAPE, ESCAPE - 1).astype(np.uint8)
     # The densest word that can start at each place: all its numbers must fit. Widest to densest, so
     # the densest selector that fits is set last.
-    place = np.arange(size)
     for choice in range(ESCAPE - 2, -1, -1):
-        blocked = (numbers >> np.uint64(WIDTHS[choice]) > 0) | wide
-        following = np.append(np.where(blocked, place, size), size)
-        following = np.minimum.accumulate(following[::-1])[::-1][:-1]
-        fits = following - place >= COUNTS[choice]
+        count = int(COUNTS[choice])
+        blocked = np.zeros(size + 1, np.int32)
+        np.cumsum((numbers >= np.uint64(1 << int(WIDTHS[choice]))) | wide, out=blocked[1:])
+        fits = blocked[count:] == blocked[:-count]
         if not fits.any():
             break
-        selector[fits] = choice
+        selector[: len(fits)][fits] = choice
     step = COUNTS[selector].tolist()
     starts, at = [], 0
     while at < size:

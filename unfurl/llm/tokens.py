@@ -64,7 +64,7 @@ class PieceTokenizer:
         self.ids, self.begins = array("I"), array("q", [0])
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, encoded in zip(pieces, self.model.encode_batch(pieces, add_special_tokens=False), strict=True):
+        for piece, encoded in zip(pieces, self.model.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
             self.known[piece] = len(self.known)
             self.ids.extend(encoded.ids)
             self.begins.append(len(self.ids))
