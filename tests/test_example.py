@@ -60,14 +60,14 @@ def _user(i, name):
 
 def _at(day):
     # The display text names another day than the instant, as exports do; members are copied as they are.
-    return ("", "GMT", f"2023-04-{day - 5:02d}T06:51:06Z", dt.datetime(2023, 4, day, 6, 8, 36, 887000))
+    return ("", "GMT", f"2022-09-{day - 3:02d}T17:20:41Z", dt.datetime(2022, 9, day, 11, 45, 2, 310000))
 
 
 # Two made-up orders: two line and two audit elements in the first, one each in the second; the
 # amount arrives as an integer-looking text; one line has another creator than its order.
 DOCUMENTS = [
     (
-        "po-1", "purchase_order", _user(1, "Ada"), _at(24), ("USD", "500 USD", "500"),
+        "po-1", "purchase_order", _user(1, "Ada"), _at(24), ("USD", "731 USD", "731"),
         [("po-1-l1", _user(2, "Bea"), _at(25)), ("po-1-l2", _user(1, "Ada"), _at(25))],
         [("po-1-s1", _user(1, "Ada"), _at(24)), ("po-1-s2", _user(1, "Ada"), _at(26))],
     ),
@@ -106,9 +106,9 @@ def test_loaded_tables_fit_their_targets(spark, example):
     assert report.rows_written == {"purchase_order": 2, "purchase_order.child_table_1": 3, "system_table_1": 3}
     parent = {r["_id"]: r for r in warehouse.read("purchase_order").collect()}
     assert warehouse.columns("purchase_order") == [c for c, _ in PARENT_TARGET]
-    assert parent["po-1"]["_currency_field.value"] == Decimal("500")
+    assert parent["po-1"]["_currency_field.value"] == Decimal("731")
     assert parent["po-1"]["Name"] is None
-    assert parent["po-1"]["_created_at.value"] == dt.datetime(2023, 4, 24, 6, 8, 36, 887000)
+    assert parent["po-1"]["_created_at.value"] == dt.datetime(2022, 9, 24, 11, 45, 2, 310000)
     assert parent["po-2"]["_created_by"] == '{"_id":"user-3","Name":"Cy","Kind":"User"}'
     # Loading the same collection again appends again: rows double, nothing is merged.
     migrate(docs, model, warehouse)

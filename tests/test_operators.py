@@ -26,7 +26,7 @@ def rows(df):
 
 def test_fields_follow_model_order_and_expand_by_kind(spark):
     df = spark.createDataFrame(
-        [("d1", ("u1", "Ann", "User"), ("", "GMT", "2023-04-19T06:51:06Z", dt.datetime(2023, 4, 24, 6, 8, 36, 887000)), ("USD", "500 USD", "500"))],
+        [("d1", ("u1", "Ann", "User"), ("", "GMT", "2022-09-11T17:20:41Z", dt.datetime(2022, 9, 14, 11, 45, 2, 310000)), ("USD", "731 USD", "731"))],
         f"_id string, _created_by {USER}, _created_at {DT}, _currency_field {CUR}",
     )
     fields = [Field("_currency_field", "Currency"), Field("_id", "Text"), Field("_created_by", "User"), Field("_created_at", "DateTime")]
@@ -37,9 +37,9 @@ def test_fields_follow_model_order_and_expand_by_kind(spark):
         "_created_at.value", "_created_at.display_value", "_created_at.timedelta", "_created_at.timezone",
     ]
     r = out.collect()[0]
-    # Members are copied, never interpreted: dv stays five days away from v, td stays empty.
-    assert r["_created_at.display_value"] == "2023-04-19T06:51:06Z" and r["_created_at.timedelta"] == ""
-    assert r["_currency_field.value"] == "500" and r["_created_by"]["Name"] == "Ann"
+    # Members are copied, never interpreted: dv stays three days away from v, td stays empty.
+    assert r["_created_at.display_value"] == "2022-09-11T17:20:41Z" and r["_created_at.timedelta"] == ""
+    assert r["_currency_field.value"] == "731" and r["_created_by"]["Name"] == "Ann"
 
 
 def test_absent_void_and_typed_null_fields(spark):
@@ -262,3 +262,14 @@ def test_wall_clock_in_utc_and_in_a_fixed_offset(spark):
     local = fit(df, [TargetColumn("at", "TIMESTAMP_NTZ(9)")], zone="+05:30").collect()[0]["at"]
     assert utc == dt.datetime(2020, 1, 2, 0, 30, 0, 887000)
     assert local == dt.datetime(2020, 1, 2, 6, 0, 0, 887000)
+
+
+def test_wall_clock_ignores_the_session_zone_and_bad_text_is_set_aside(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT '1' AS _id, timestamp_micros(1710052200000000) AS at, 'no time' AS text")
+        target = [TargetColumn("at", "TIMESTAMP_NTZ(9)"), TargetColumn("text", "TIMESTAMP_NTZ(9)")]
+        assert fit(df, target).collect()[0] == (dt.datetime(2024, 3, 10, 6, 30), None)
+        assert [r["column_name"] for r in conversion_failures(df, target, "t").collect()] == ["text"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

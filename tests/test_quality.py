@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from unfurl.jobs import quality
 from unfurl.model import TargetColumn
 from unfurl.plans.migrate import fresh_warehouse
+from unfurl.operators.quality import row_fingerprint
 from unfurl.session import run_id
+from unfurl.sinks.warehouse import Warehouse
 from unfurl.sources.json_lines import malformed_reason, parse_documents
 
 
@@ -106,24 +108,71 @@ def test_appends_never_deduplicate_and_a_rerun_replaces_its_own_rows(spark):
     assert warehouse.stored_table_id("t.with.dots") == "t.with.dots"
 
 
-def test_upsert_replaces_and_removes_keys_only_in_their_buckets(spark):
+def _keyed(spark, rows):
     warehouse = fresh_warehouse(spark, "test")
-    columns = (TargetColumn("k", "string"), TargetColumn("v", "int"))
-    warehouse.provision({"kv": columns}, keyed={"kv": "k"})
-    warehouse.load_keyed("kv", spark.createDataFrame([(f"k{i}", i) for i in range(40)], "k string, v int"), "k")
+    warehouse.provision({"kv": (TargetColumn("k", "string"), TargetColumn("v", "int"))}, key="k", group="pairs")
+    stored = spark.createDataFrame(rows, "k string, v int")
+    warehouse.upsert("pairs", {"kv": stored}, stored.select("k"), "first")
+    return warehouse
+
+
+def _pairs(warehouse):
+    return {r["k"]: r["v"] for r in warehouse.read("kv").collect()}
+
+
+def test_upsert_replaces_and_removes_keys_writing_only_changed_rows(spark):
+    warehouse = _keyed(spark, [(f"k{i}", i) for i in range(40)])
     changed = spark.createDataFrame([("k1", 100), ("k2", 200), ("new", 7)], "k string, v int")
     removed = spark.createDataFrame([("k3",), ("k4",)], "k string")
-    warehouse.upsert("kv", changed, "k", replaced_keys=removed)
-    got = {r["k"]: r["v"] for r in warehouse.read("kv").collect()}
+    warehouse.upsert("pairs", {"kv": changed}, changed.select("k").union(removed), "second")
     expected = {f"k{i}": i for i in range(40) if i not in (3, 4)} | {"k1": 100, "k2": 200, "new": 7}
-    assert got == expected
+    assert _pairs(warehouse) == expected
+    assert spark.table(warehouse.name("kv")).where("_load_run = 'second'").count() == 3
+    warehouse.compact("pairs", ["kv"])
+    assert _pairs(warehouse) == expected and warehouse.row_count("kv") == len(expected)
+
+
+def test_upsert_that_stops_before_its_commit_loses_nothing(spark, monkeypatch):
+    warehouse = _keyed(spark, [("a", 1), ("b", 2)])
+    changed = spark.createDataFrame([("a", 10)], "k string, v int")
+    append = type(warehouse).append
+
+    def stop_at_commit(self, table_id, rows, load_run):
+        if table_id.startswith("_versions"):
+            raise RuntimeError("stopped")
+        append(self, table_id, rows, load_run)
+
+    monkeypatch.setattr(type(warehouse), "append", stop_at_commit)
+    with pytest.raises(RuntimeError):
+        warehouse.upsert("pairs", {"kv": changed}, changed.select("k"), "second")
+    monkeypatch.undo()
+    assert _pairs(warehouse) == {"a": 1, "b": 2}
+    warehouse.upsert("pairs", {"kv": changed}, changed.select("k"), "second")
+    assert _pairs(warehouse) == {"a": 10, "b": 2}
 
 
 def test_upsert_can_remove_every_key_of_a_table(spark):
-    warehouse = fresh_warehouse(spark, "test")
-    columns = (TargetColumn("k", "string"), TargetColumn("v", "int"))
-    warehouse.provision({"kv": columns}, keyed={"kv": "k"})
-    warehouse.load_keyed("kv", spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"), "k")
+    warehouse = _keyed(spark, [("a", 1), ("b", 2)])
     nothing = spark.createDataFrame([], "k string, v int")
-    warehouse.upsert("kv", nothing, "k", replaced_keys=spark.createDataFrame([("a",), ("b",)], "k string"))
+    warehouse.upsert("pairs", {"kv": nothing}, spark.createDataFrame([("a",), ("b",)], "k string"), "second")
     assert warehouse.read("kv").count() == 0
+
+
+def test_runs_and_names_that_must_stay_apart(spark):
+    warehouse = fresh_warehouse(spark, "test")
+    columns = (TargetColumn("k", "string"),)
+    warehouse.provision({"Orders": columns, "orders": columns})
+    one = spark.createDataFrame([("x",)], "k string")
+    warehouse.append("Orders", one, "r")
+    warehouse.append("orders", one.union(one), "r")
+    assert warehouse.read("Orders").count() == 1 and warehouse.read("orders").count() == 2
+    warehouse.append("orders", one.limit(0), "r")
+    assert warehouse.read("orders").count() == 0
+    one.createOrReplaceTempView("some_view")
+    assert warehouse.table_count() == 2
+    assert Warehouse.open(spark, warehouse.namespace).read("Orders").count() == 1
+
+
+def test_fingerprints_tell_null_from_empty(spark):
+    rows = spark.sql("SELECT * FROM VALUES (array()), (NULL), (array('x')), (array('x', NULL)) AS t(a)")
+    assert rows.select(row_fingerprint(rows).alias("f")).distinct().count() == 4

@@ -12,7 +12,7 @@ from unfurl.jobs import common
 from unfurl.plans.tables import plan_tables
 from unfurl.sinks.files import append_files, text_ready
 from unfurl.sources.collection import read_collection
-from unfurl.sources.json_lines import document_schema
+from unfurl.sources.json_lines import document_schema, parse_documents
 
 
 def _rows(df):
@@ -63,3 +63,11 @@ def test_json_text_sink_round_trip_keeps_fixed_timestamps(spark, data_root):
     assert _rows(back) == _rows(text_ready(fitted))
     texts = [r[0] for r in back.select("`_created_at.value`").where("`_created_at.value` IS NOT NULL").collect()]
     assert texts and all(len(t) == 26 and t[10] == " " and t[19] == "." for t in texts)
+
+
+def test_amounts_keep_their_written_digits(spark):
+    # Made-up amounts, written as JSON numbers.
+    amounts = ["12.50", "1e28", "12345678901234567890.12", "-0"]
+    lines = spark.createDataFrame([(f'{{"_id": "{a}", "_currency_field": {{"v": {a}, "dv": "\\"v\\": 5"}}}}',) for a in amounts], "raw string")
+    found = parse_documents(lines).select("_id", "_currency_field.v", "_currency_field.dv").collect()
+    assert all(r["v"] == r["_id"] and r["dv"] == '"v": 5' for r in found) and len(found) == 4

@@ -53,7 +53,7 @@ def test_change_stream_resumes_and_equals_the_batch_merge(spark):
     )
     warehouse = fresh_warehouse(spark, "stream_test")
     keyed = provision_incremental(warehouse, _model(), schema, {"last_event_id": "bigint"})
-    upsert_documents(warehouse, keyed, start.withColumn("last_event_id", F.lit(None).cast("long")), initial=True)
+    upsert_documents(warehouse, keyed, start.withColumn("last_event_id", F.lit(None).cast("long")))
     source = tempfile.mkdtemp(prefix="unfurl-stream-")
     checkpoint = os.path.join(tempfile.mkdtemp(prefix="unfurl-stream-"), "checkpoint")
     for n, wave in enumerate([WAVE_1, WAVE_2], 1):

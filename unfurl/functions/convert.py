@@ -68,22 +68,19 @@ def json_text(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def wall_clock(instant: Column, dtype: T.DataType, zone: str, session_zone: str) -> Column:
+def wall_clock(instant: Column, dtype: T.DataType, zone: str = "UTC") -> Column:
     """The zone-less wall-clock time of an instant in ``zone`` (a region or fixed offset).
 
-    A ``timestamp`` is an instant; a ``timestamp_ntz`` is taken as UTC wall-clock time already.
+    A ``timestamp`` is an instant; a ``timestamp_ntz`` is taken as UTC wall-clock time already. Text that
+    is no timestamp gives NULL. The session's time zone plays no part, except for text without offset.
     """
-    if isinstance(dtype, T.TimestampNTZType):
-        local = instant
-        source_zone = "UTC"
+    if isinstance(dtype, (T.TimestampNTZType, T.DateType)):
+        utc = instant.cast(T.TimestampNTZType())
     else:
         if isinstance(dtype, T.StringType):
-            instant = F.to_timestamp(instant)
-        local = instant.cast(T.TimestampNTZType())
-        source_zone = session_zone
-    if source_zone == zone:
-        return local
-    return F.convert_timezone(F.lit(source_zone), F.lit(zone), local)
+            instant = F.try_to_timestamp(instant)
+        utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def format_timestamp(value: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from unfurl.functions.paths import col
 from unfurl.jobs import common
 from unfurl.operators.unnest import count_elements
-from unfurl.plans.migrate import QUARANTINE, fresh_warehouse, load_tables, migrate
+from unfurl.plans.migrate import QUARANTINE, UnstorableValues, fresh_warehouse, load_tables, migrate, migrate_strictly
 from unfurl.plans.tables import plan_tables, row_id_column, source_rows
 from unfurl.operators.project import plan_fields
 from unfurl.session import run_id, stage
@@ -27,6 +27,16 @@ def migrate_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.to_frame(spark)
 
 
+def migrate_collection_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Migrate the collection only if every value fits its target; returns the values that do not."""
+    warehouse = fresh_warehouse(spark, "doc_warehouse")
+    try:
+        migrate_strictly(common.documents(spark, tables_dir), common.model(spark, tables_dir), warehouse, common.document_reader(spark, tables_dir))
+    except UnstorableValues as failed:
+        return failed.report.select("table_id", "column_name", "source_id")
+    return spark.createDataFrame([], "table_id string, column_name string, source_id string")
+
+
 def migrate_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate the raw JSON Lines export: parse good lines with the explicit schema, quarantine the rest.
 

@@ -25,17 +25,17 @@ def create_namespace(spark: SparkSession, tables_dir: str, namespace: str = "doc
     )
 
 
-def _provisioned(spark: SparkSession, tables_dir: str) -> tuple[Warehouse, dict]:
+def _provisioned(spark: SparkSession, tables_dir: str, warehouse: Warehouse) -> dict:
     targets = target_tables_from_frame(common.read(spark, tables_dir, common.TARGET_COLUMNS))
-    warehouse = fresh_warehouse(spark, "doc_warehouse")
     warehouse.provision(targets)
     warehouse.provision(targets)
-    return warehouse, targets
+    return targets
 
 
 def create_target_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create every typed target table (twice, idempotently) and describe the stored columns."""
-    warehouse, targets = _provisioned(spark, tables_dir)
+    warehouse = fresh_warehouse(spark, "doc_warehouse")
+    targets = _provisioned(spark, tables_dir, warehouse)
     rows = []
     for table_id in targets:
         stored_id = warehouse.stored_table_id(table_id)
@@ -48,9 +48,10 @@ def create_target_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def provision_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+def provision_warehouse(spark: SparkSession, tables_dir: str, namespace: str = "doc_warehouse") -> DataFrame:
     """Provision the namespace and every target table (safely repeatable); column and row counts per table."""
-    warehouse, targets = _provisioned(spark, tables_dir)
+    warehouse = Warehouse.open(spark, namespace)
+    targets = _provisioned(spark, tables_dir, warehouse)
     rows = [(warehouse.stored_table_id(t), len(warehouse.columns(t)), warehouse.row_count(t)) for t in targets]
     return spark.createDataFrame(rows, "table_id string, column_count int, row_count bigint")
 

@@ -14,7 +14,7 @@ from unfurl.operators import quality
 from unfurl.plans.migrate import fresh_warehouse
 from unfurl.plans.tables import row_id_column, source_rows, transformed
 from unfurl.session import run_id
-from unfurl.sources.json_lines import is_object, parse_options
+from unfurl.sources.json_lines import is_object, keep_last_repeated_key, parse_options
 
 # Status values the migration accepts, compared after trimming and lower-casing.
 KNOWN_STATUSES = ("draft", "submitted", "approved", "closed", "cancelled")
@@ -103,22 +103,17 @@ def quarantine_overlong_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_element_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-line ids used by more than one line element, with element and document-row counts.
 
-    Each document row first reduces its own lines to (id, occurrences in this row), so the
-    shuffle carries one entry per id and row, and a row holding an id counts once.
+    A document row that holds an id several times counts once.
     """
     docs = common.documents(spark, tables_dir)
     ids = F.transform(F.filter(col("child_table_1"), lambda e: e.isNotNull()), lambda e: e.getField("_id"))
-    per_row = docs.select(ids.alias("ids")).select(
-        F.explode(
-            F.transform(
-                F.array_distinct(F.filter("ids", lambda x: x.isNotNull())),
-                lambda i: F.struct(i.alias("line_id"), F.size(F.filter("ids", lambda x: x == i)).alias("n")),
-            )
-        ).alias("x")
-    )
+    # In sorted order, the first line with an id also counts the document row.
+    ranked = docs.select(F.array_sort(F.filter(ids, lambda i: i.isNotNull())).alias("ids"))
+    marked = F.transform("ids", lambda i, n: F.struct(i.alias("line_id"), ((n == 0) | (i != F.get("ids", n - 1))).alias("first")))
     return (
-        per_row.groupBy(F.col("x.line_id").alias("line_id"))
-        .agg(F.sum("x.n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
+        ranked.select(F.inline(marked))
+        .groupBy("line_id")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("documents"))
         .where(F.col("occurrences") > 1)
     )
 
@@ -153,6 +148,7 @@ def diff_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     modified = col("_modified_at").getField("v")
     collection = quality.latest_versions(docs, "_id", modified, {"status": col("status")})
     lines = common.read(spark, tables_dir, common.JSON_EXPORT)
+    keep_last_repeated_key(spark)
     # Only lines whose ``_id`` is JSON text count; a number or object there is not a document id.
     parsed = lines.where(is_object(col("raw"))).select(
         "line_id",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.paths import col, dots_to_underscores
 from unfurl.jobs import common
-from unfurl.operators.unnest import unnest, unnest_levels
+from unfurl.operators.unnest import discover_levels, unnest, unnest_levels
 from unfurl.plans.migrate import fresh_warehouse, load_tables
 from unfurl.plans.tables import narrow, needed_members
 
@@ -68,10 +68,11 @@ def unnest_sibling_arrays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unnest_all_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find every array of records at any depth, unnest each level into its own table, count its rows."""
-    frames = unnest_levels(common.documents(spark, tables_dir))
+    docs = common.documents(spark, tables_dir)
+    frames, depths = unnest_levels(docs), {level.name: level.depth for level in discover_levels(docs.schema)}
     counts = [
         frame.agg(F.count(F.lit(1)).alias("n_rows")).select(
-            F.lit(path).alias("array_path"), F.lit(path.count(".") + 1).alias("depth"), "n_rows"
+            F.lit(path).alias("array_path"), F.lit(depths[path]).alias("depth"), "n_rows"
         )
         for path, frame in frames.items()
     ]

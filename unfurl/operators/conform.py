@@ -46,7 +46,7 @@ def _find(schema: T.StructType, name: str) -> T.StructField | None:
 
 
 def plan_conversions(
-    schema: T.StructType, target: tuple[TargetColumn, ...] | list[TargetColumn], zone: str = "UTC", session_zone: str = "UTC"
+    schema: T.StructType, target: tuple[TargetColumn, ...] | list[TargetColumn], zone: str = "UTC"
 ) -> list[Conversion]:
     """How each target column is filled from rows of ``schema``."""
     out = []
@@ -73,7 +73,7 @@ def plan_conversions(
             )
         elif family in ("timestamp_ntz", "timestamp"):
             if family == "timestamp_ntz":
-                converted = convert.wall_clock(value, dtype, zone, session_zone)
+                converted = convert.wall_clock(value, dtype, zone)
             else:
                 converted = value.try_cast(T.TimestampType()) if not isinstance(dtype, T.TimestampType) else value
             failed = value.isNotNull() & converted.isNull()
@@ -97,9 +97,8 @@ def fit(
     table_id: str = "table",
 ) -> DataFrame:
     """Rows of ``df`` as the target stores them, columns in target order with target spelling."""
-    session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     columns = []
-    for c in plan_conversions(df.schema, target, zone, session_zone):
+    for c in plan_conversions(df.schema, target, zone):
         value = c.value
         if not lenient and c.failed is not None:
             message = F.concat(
@@ -125,8 +124,7 @@ def conversion_failures(
     It reads only the identifying column and the converted columns, and filters before it expands,
     so it costs a pruned scan of the same source.
     """
-    session_zone = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
-    checks = [c for c in plan_conversions(df.schema, target, zone, session_zone) if c.failed is not None]
+    checks = [c for c in plan_conversions(df.schema, target, zone) if c.failed is not None]
     spark = df.sparkSession
     if not checks:
         return spark.createDataFrame([], QUARANTINE_SCHEMA)

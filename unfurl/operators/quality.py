@@ -190,33 +190,9 @@ def latest_versions(df: DataFrame, key: str, order: Column, keep: dict[str, Colu
     )
 
 
-def _contains_map(dtype: T.DataType) -> bool:
-    if isinstance(dtype, T.MapType):
-        return True
-    if isinstance(dtype, T.StructType):
-        return any(_contains_map(f.dataType) for f in dtype.fields)
-    if isinstance(dtype, T.ArrayType):
-        return _contains_map(dtype.elementType)
-    return False
-
-
-def _hashable(name: str, dtype: T.DataType) -> Column:
-    """The column in a form Spark can hash: maps become their entries (in stored order)."""
-    if isinstance(dtype, T.MapType) and not _contains_map(dtype.keyType) and not _contains_map(dtype.valueType):
-        return F.map_entries(col(name))
-    if _contains_map(dtype):
-        return F.to_json(col(name))
-    return col(name)
-
-
 def row_fingerprint(df: DataFrame) -> Column:
-    """Two independent 64- and 32-bit hashes of a whole row (as stored), computed natively.
-
-    Rows with equal content always share the fingerprint; two different rows of one key share it
-    with a probability near 2**-96, far below any other source of error.
-    """
-    parts = [_hashable(f.name, f.dataType) for f in df.schema.fields]
-    return F.struct(F.xxhash64(*parts).alias("h64"), F.hash(*parts).alias("h32"))
+    """A 128-bit digest of a whole row as JSON text, which tells NULL from an absent or empty value."""
+    return F.unhex(F.md5(F.to_json(F.struct(*[col(c) for c in df.columns]), {"ignoreNullFields": "false"})))
 
 
 __all__ = [

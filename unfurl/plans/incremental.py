@@ -1,9 +1,8 @@
 """Keep targets in step with a changing collection: upserts by document id.
 
-Incremental targets carry one extra column, ``_doc_id``, the id of the document a row comes from,
-and are partitioned by a hash bucket of it. Parent, child and system rows of one document thus
-share a bucket, and replacing a document rewrites only its bucket in every table: its old parent
-row and all its old elements go, its new rows come in.
+Incremental targets carry one extra column, ``_doc_id``, the id of the document a row comes from.
+Replacing a document appends its new parent and element rows and then commits the document's new
+version (see ``unfurl.sinks.warehouse``), so a run writes only what changed.
 
 Beside the targets, a document table keeps the current version of every document (typed, nested)
 with the run or event that last wrote it, so later runs and change feeds apply to it.
@@ -12,6 +11,7 @@ with the run or event that last wrote it, so later runs and change feeds apply t
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,14 @@ from pyspark.sql import types as T
 
 from unfurl.functions.paths import col
 from unfurl.model import Field, Model, TargetColumn
+from unfurl.plans.migrate import QUARANTINE, QUARANTINE_COLUMNS
 from unfurl.plans.tables import plan_tables
-from unfurl.session import run_concurrently
+from unfurl.session import run_id
 from unfurl.sinks.warehouse import Warehouse
 
 DOC_ID = "_doc_id"
 DOCUMENTS = "_documents"
+GROUP = "documents"
 WATERMARKS = "_watermarks"
 
 
@@ -52,8 +54,8 @@ def provision_incremental(warehouse: Warehouse, model: Model, document_schema: T
     """Create the keyed targets, the document table and the watermark table when missing."""
     keyed = keyed_model(model)
     targets = {t.table_id: t.target for t in keyed.tables.values() if t.target is not None}
-    warehouse.provision(targets, keyed={t: DOC_ID for t in targets})
-    warehouse.provision({DOCUMENTS: document_columns(document_schema, extra)}, keyed={DOCUMENTS: DOC_ID})
+    warehouse.provision({**targets, DOCUMENTS: document_columns(document_schema, extra)}, key=DOC_ID, group=GROUP)
+    warehouse.provision({QUARANTINE: QUARANTINE_COLUMNS})
     warehouse.provision({WATERMARKS: (TargetColumn("run", "string"), TargetColumn("watermark", "timestamp"))})
     return keyed
 
@@ -65,30 +67,26 @@ def upsert_documents(
     removed_ids: DataFrame | None = None,
     key: str = "_id",
     lenient: bool = True,
-    initial: bool = False,
+    load_run: str | None = None,
 ) -> None:
     """Replace every table's rows of the given documents (and drop those of ``removed_ids``).
 
     ``docs`` holds one current version per document, with the document columns and any extra
     columns of the document table; it is read once per table, so pass a materialized frame.
-    ``model`` must be the keyed model from ``provision_incremental``. ``initial`` writes empty
-    targets directly instead of merging.
+    ``model`` must be the keyed model from ``provision_incremental``. Values that a target cannot
+    store go to the quarantine. Pass the ``load_run`` of a run that stopped to repeat it.
     """
+    load_run = load_run or run_id()
     keyed_docs = with_doc_id(docs, key)
-    removed = None if removed_ids is None else removed_ids.select(col(key).alias(DOC_ID))
     plans = plan_tables(keyed_docs, model, lenient=lenient)
-    changed_ids = keyed_docs.select(DOC_ID)
-    if removed is not None:
-        changed_ids = changed_ids.unionByName(removed)
-    outputs = [(DOCUMENTS, keyed_docs)] + [(t, p.fitted) for t, p in plans.items() if p.fitted is not None]
-
-    def write(table_id: str, rows: DataFrame):
-        if initial:
-            return lambda: warehouse.load_keyed(table_id, rows, DOC_ID)
-        return lambda: warehouse.upsert(table_id, rows, DOC_ID, replaced_keys=changed_ids)
-
-    # Every table is rewritten independently (its own buckets), so the writes run side by side.
-    run_concurrently([write(t, rows) for t, rows in outputs])
+    changed = keyed_docs.select(DOC_ID)
+    if removed_ids is not None:
+        changed = changed.union(removed_ids.select(col(key)))
+    failures = [p.failures for p in plans.values() if p.failures is not None]
+    if failures:
+        warehouse.append(QUARANTINE, reduce(DataFrame.unionByName, failures), load_run)
+    rows = {DOCUMENTS: keyed_docs} | {t: p.fitted for t, p in plans.items() if p.fitted is not None}
+    warehouse.upsert(GROUP, rows, changed, load_run)
 
 
 def store_watermark(warehouse: Warehouse, run: str, watermark: DataFrame) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from unfurl.model import Model, TargetColumn
 from unfurl.operators.conform import QUARANTINE_SCHEMA
 from unfurl.plans.tables import TablePlan, plan_tables
-from unfurl.session import run_concurrently
+from unfurl.session import materialize, run_concurrently
 from unfurl.session import run_id as new_run_id
 from unfurl.sinks.warehouse import LOAD_RUN, Warehouse
 
@@ -149,6 +149,25 @@ def migrate(
     return load_tables(docs, model, warehouse, None, load_run, lenient, zone, reader)
 
 
+class UnstorableValues(ValueError):
+    """Values that targets cannot store. ``report`` lists table, column, source id, text and reason."""
+
+    def __init__(self, report: DataFrame):
+        self.report = report
+        some = "; ".join(f"{r.table_id}.{r.column_name} of {r.source_id}: {r.reason}" for r in report.limit(5).collect())
+        super().__init__(f"nothing was loaded, as some values cannot be stored: {some}")
+
+
+def migrate_strictly(docs: DataFrame, model: Model, warehouse: Warehouse, reader=None) -> LoadReport:
+    """Check every value of every table, then migrate; raises ``UnstorableValues`` before any write."""
+    failures = [p.failures for p in plan_tables(docs, model, reader=reader).values() if p.failures is not None]
+    if failures:
+        report = materialize(reduce(DataFrame.unionByName, failures), "unstorable")
+        if not report.isEmpty():
+            raise UnstorableValues(report)
+    return migrate(docs, model, warehouse, reader=reader)
+
+
 def quarantined(warehouse: Warehouse) -> DataFrame:
     """Every quarantined value of the warehouse."""
     if not warehouse.exists(QUARANTINE):

@@ -65,6 +65,11 @@ def run_id() -> str:
     return uuid.uuid4().hex[:16]
 
 
+def batch_run(spark: SparkSession, batch_id: int) -> str:
+    """The load run of a streaming micro-batch: the same when it is repeated, unlike any other stream's."""
+    return f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def run_concurrently(tasks, max_workers: int = 8):
     """Run independent Spark actions from a few driver threads; results in task order.
 

@@ -14,7 +14,7 @@ offset timestamps become instants and naive ones are read as UTC; unknown keys a
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,10 +55,20 @@ def document_schema() -> T.StructType:
     return T._parse_datatype_string(DOCUMENT_DDL)
 
 
+def keep_last_repeated_key(spark: SparkSession) -> None:
+    """Let this session's variant parser accept objects that repeat a key; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_options(zone: str = "UTC") -> dict[str, str]:
     return {**STRICT_JSON, "timeZone": zone}
 
 
+def with_exact_amounts(text: Column) -> Column:
+    """JSON text whose amounts (numbers under the key ``v``) are quoted, so that they keep their digits."""
+    return F.regexp_replace(text, r'("v"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+
+
 def _checked(text: Column) -> Column:
     """Parse status of ``text`` as an object: the corrupt member is set when it is not one."""
     return F.from_json(text, T.StructType([T.StructField(CORRUPT, T.StringType())]), {**STRICT_JSON, "columnNameOfCorruptRecord": CORRUPT})
@@ -122,7 +132,7 @@ def parse_documents(
 ) -> DataFrame:
     """Documents of every line that is one JSON object: the kept line columns plus the schema's columns."""
     schema = schema or DOCUMENT_DDL
-    parsed = F.from_json(col(text_column), schema, parse_options(zone))
+    parsed = F.from_json(with_exact_amounts(col(text_column)), schema, parse_options(zone))
     fields = (T._parse_datatype_string(schema) if isinstance(schema, str) else schema).fieldNames()
     good = lines.where(is_object(col(text_column)))
     staged = good.select(*[col(k) for k in keep or []], parsed.alias("__doc"))

@@ -1,13 +1,10 @@
 """Structured Streaming over arriving JSON Lines export files: load every model table as files land.
 
 Each new file below the source folder is read once (the file source records processed files in
-the checkpoint), split into numbered lines, and handled like a one-off export migration: good
-lines become documents and feed every model table, broken lines go to a quarantine table with
-their file and line number. Every micro-batch writes its rows as its own load run, keyed by the
-query id and batch id, so a replayed batch replaces its own partition instead of adding rows.
-
-Files are read whole to number their lines; export files are bounded (a fixed number of lines
-each), which keeps every file-row small.
+the checkpoint) and handled like a one-off export migration: good lines become documents and feed
+every model table, broken lines go to a quarantine table with their file. Every micro-batch writes
+its rows as its own load run, keyed by the query id and batch id, so a replayed batch replaces its own
+partition instead of adding rows. Files are read by lines, so a large one is split over many tasks.
 """
 
 from __future__ import annotations
@@ -19,27 +16,18 @@ from pyspark.sql.streaming import StreamingQuery
 from unfurl.model import Model, TargetColumn
 from unfurl.plans.migrate import QUARANTINE, provision_model, write_table
 from unfurl.plans.tables import plan_tables
-from unfurl.session import materialize, run_concurrently, stage
+from unfurl.session import batch_run, materialize, run_concurrently, stage
 from unfurl.sinks.warehouse import Warehouse
 from unfurl.sources.json_lines import malformed_lines, parse_documents
 
 BROKEN_LINES = "_broken_lines"
 BROKEN_COLUMNS = (
     TargetColumn("file_name", "string"),
-    TargetColumn("line_no", "bigint"),
     TargetColumn("reason", "string"),
     TargetColumn("raw", "string"),
 )
 
 
-def numbered_lines(files: DataFrame) -> DataFrame:
-    """(file_name, line_no, raw) for every line of whole-file rows ``(value, file path)``."""
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"), F.posexplode(F.split(body, r"\r?\n")).alias("pos", "raw")
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "raw")
-
-
 def ingest_json_files(
     spark: SparkSession,
     source: str,
@@ -52,17 +40,17 @@ def ingest_json_files(
     """Start loading every JSON Lines file that lands below ``source`` into the model's targets."""
     provision_model(warehouse, model)
     warehouse.provision({BROKEN_LINES: BROKEN_COLUMNS})
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = numbered_lines(reader.load(source).select("value", "_metadata"))
+    lines = reader.load(source).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        run = f"stream-{batch_id}"
+        run = batch_run(spark, batch_id)
         staged = materialize(batch, f"json-files-{batch_id}")
         docs, reader = stage(parse_documents(staged), f"json-docs-{batch_id}")
         tasks = [lambda plan=plan: write_table(warehouse, plan, run) for plan in plan_tables(docs, model, reader=reader).values()]
-        tasks.append(lambda: warehouse.append(BROKEN_LINES, malformed_lines(staged, keep=["file_name", "line_no", "raw"]), run))
+        tasks.append(lambda: warehouse.append(BROKEN_LINES, malformed_lines(staged, keep=["file_name", "raw"]), run))
         run_concurrently(tasks)
 
     writer = lines.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
