@@ -35,6 +35,9 @@ from unfurl.session import materialize
 CAPACITY = 4096
 MOST_PATTERNS = 30_000
 
+#: Text tokenized at a time; distinct words are looked up once in each part.
+PART_BYTES = 4 << 20
+
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, rank bigint"
 IDS = ", ids array<int>"
 
@@ -51,7 +54,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPA
         encoder, task = tokens.tokenizer(sent.value), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            for part in text.slices(batch.column(1)):
+            for part in text.slices(batch.column(1), PART_BYTES):
                 ids, bounds = encoder.encode(part)
                 ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
                 bounds = bounds + np.arange(len(bounds))
