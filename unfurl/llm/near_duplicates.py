@@ -78,7 +78,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(signed, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "class", "signature"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(sign, SETS)
+    return text.texts_of(docs).mapInArrow(sign, SETS)
 
 
 def _fixed(values: np.ndarray) -> pa.Array:

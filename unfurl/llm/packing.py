@@ -82,7 +82,7 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPA
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank", "ids"]
                 yield pa.RecordBatch.from_arrays(columns, names=names[: len(columns)])
 
-    columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    columns = text.texts_of(docs)
     return columns.mapInArrow(pieces, PIECES + (IDS if with_ids else ""))
 
 

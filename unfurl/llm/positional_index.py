@@ -51,7 +51,7 @@ def _words(part: text.Slice) -> text.Words:
     return text.split_words(text.lower_ascii(part), IS_WORD)
 
 
-def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def build_index(docs: DataFrame) -> DataFrame:
     """Index the texts and store the segments in the shared work folder; returns them re-read."""
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +71,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 packed = [pa.array([values.astype(kind).tobytes()], pa.binary()) for values, kind in parts]
                 yield pa.RecordBatch.from_arrays([ids, *packed], names=["ids", *STORED])
 
-    columns = docs.select(F.col(id_column).cast("bigint"), F.col(text_column).cast("string"))
+    columns = text.texts_of(docs)
     return materialize(columns.mapInArrow(segments, SEGMENT), "positional-index")
 
 

@@ -64,7 +64,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 ids = batch.column(0).slice(part.first, len(part)).take(pa.array(owner))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64))], names=["doc_id", "span"])
 
-    columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
+    columns = text.texts_of(docs).where("doc_id IS NOT NULL")
     found = materialize(columns.mapInArrow(spans, "doc_id bigint, span bigint"), "spans")
     shared = found.groupBy("span").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     later = found.join(materialize(shared.select("span", "first"), "shared-spans"), "span").where("doc_id > first")
@@ -103,5 +103,5 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Each document without repeated passages: ``doc_id``, ``text``, ``n_sentences`` and ``n_removed``."""
-    columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    columns = text.texts_of(docs)
     return columns.join(materialize(repeated_spans(docs), "repeats"), "doc_id", "left").mapInArrow(_remove, RESULT)

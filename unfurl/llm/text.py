@@ -14,8 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+BATCH_ROWS = 1_000
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -24,6 +27,18 @@ BYTE_FACTOR = 0x9E3779B97F4A7C15
 WORD_FACTOR = 0xD6E8FEB86659FD93
 
 
+def texts_of(docs: DataFrame) -> DataFrame:
+    """The columns ``doc_id`` and ``text``, ready to be read by Python tasks.
+
+    Texts are long rows, so at most ``BATCH_ROWS`` travel in one Arrow batch. That is a setting of the
+    session and bounds what each task holds; a smaller setting is kept.
+    """
+    setting, spark = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
 @dataclass
 class Slice:
     """Consecutive texts of one batch: rows ``first`` to ``last`` (exclusive) as one byte array."""

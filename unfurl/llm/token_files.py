@@ -60,7 +60,7 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int, block
                 yield pa.RecordBatch.from_arrays(columns, names=["file", "first", "doc_ids", "lengths", "words", "escapes"])
                 first += len(ids)
 
-    columns = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    columns = text.texts_of(docs)
     ordered = columns.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(blocks, BLOCK).write.parquet(path)
 
