@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 BATCH_ROWS = 1_000
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
@@ -122,7 +122,7 @@ def split_words(part: Slice, is_word: np.ndarray) -> Words:
     bounds = np.searchsorted(starts, part.offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, ends, bounds)
-    power, inverse = _powers(1 << max(21, (size - 1).bit_length()))
+    power, inverse = _powers(1 << max(20, (size - 1).bit_length()))
     weighted = power[:size] * (data.astype(np.uint64) + np.uint64(1))
     weighted *= inside[1:-1]
     hashes = np.add.reduceat(weighted, starts) * inverse[starts]
@@ -146,7 +146,7 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def hash_ranges(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hash the words from each ``first`` to its ``last`` (exclusive), whatever their number."""
-    power, inverse = _powers(1 << max(21, len(hashes).bit_length()))
+    power, inverse = _powers(1 << max(20, len(hashes).bit_length()))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[: len(hashes)], dtype=np.uint64)))
     return mix((total[last] - total[first]) * inverse[first] + (last - first).astype(np.uint64))
 
