@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from unfurl.functions.paths import col
 from unfurl.jobs import common
 from unfurl.operators.unnest import count_elements
-from unfurl.plans.migrate import QUARANTINE, UnstorableValues, fresh_warehouse, load_tables, migrate, migrate_strictly
+from unfurl.plans.migrate import QUARANTINE, UnstorableValues, fresh_warehouse, load_tables, migrate, migrate_strictly, migrate_to
 from unfurl.plans.tables import plan_tables, row_id_column, source_rows
 from unfurl.operators.project import plan_fields
-from unfurl.session import run_id, stage
+from unfurl.plans.widen import widen_targets
+from unfurl.session import run_id, stage, work_dir
+from unfurl.sinks.external import Connector, folder
 from unfurl.sinks.warehouse import Warehouse
 from unfurl.sources.json_lines import malformed_lines, parse_documents
 
@@ -37,6 +39,41 @@ def migrate_collection_strict(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame([], "table_id string, column_name string, source_id string")
 
 
+def migrate_to_connector(spark: SparkSession, tables_dir: str, connector: Connector | None = None) -> DataFrame:
+    """Migrate the whole model through an external connector; rows and filled values of every column read back.
+
+    Without ``connector`` the tables become Parquet folders below the shared work folder.
+    """
+    m = common.model(spark, tables_dir)
+    connector = connector or folder("parquet", work_dir(spark, "external"))
+    migrate_to(common.documents(spark, tables_dir), m, connector, common.document_reader(spark, tables_dir))
+    counts = [_filled(connector.read(spark, t.table_id), t.table_id, t.target) for t in m.tables.values()]
+    return reduce(DataFrame.unionByName, counts).select("table_id", "column_name", "rows", "filled")
+
+
+def _filled(stored: DataFrame, table_id: str, columns) -> DataFrame:
+    """Per column: its position, the rows of the table and those where it is not NULL, from one scan."""
+    counted = stored.agg(F.count("*").alias("rows"), *[F.count(col(c.name)).alias(f"filled_{i}") for i, c in enumerate(columns)])
+    positions = {name: i for i, name in enumerate(stored.columns, 1)}
+    each = [
+        F.struct(F.lit(c.name).alias("column_name"), F.lit(positions[c.name]).alias("ordinal"), F.lit(c.type).alias("target_type"), F.col(f"filled_{i}").alias("filled"))
+        for i, c in enumerate(columns)
+    ]
+    return counted.select(F.lit(table_id).alias("table_id"), "rows", F.inline(F.array(*each)))
+
+
+def widen_targets_to_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the collection, then add and fill the columns that the model produces but the targets lack."""
+    m = common.model(spark, tables_dir)
+    docs, reader = common.documents(spark, tables_dir), common.document_reader(spark, tables_dir)
+    warehouse = fresh_warehouse(spark)
+    report = migrate(docs, m, warehouse, reader=reader)
+    added = widen_targets(warehouse, m, docs, report.load_run, reader)
+    none = spark.createDataFrame([], "table_id string, column_name string, ordinal int, target_type string, filled bigint")
+    counts = [_filled(warehouse.read(t), t, columns).drop("rows") for t, columns in added.items()]
+    return reduce(DataFrame.unionByName, counts, none)
+
+
 def migrate_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Migrate the raw JSON Lines export: parse good lines with the explicit schema, quarantine the rest.
 

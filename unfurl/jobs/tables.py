@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.paths import col, dots_to_underscores
 from unfurl.jobs import common
+from unfurl.model import Field, Model, Table, TargetColumn
 from unfurl.operators.unnest import discover_levels, unnest, unnest_levels
+from unfurl.operators.users import gather_users
 from unfurl.plans.migrate import fresh_warehouse, load_tables
 from unfurl.plans.tables import narrow, needed_members
 
@@ -86,6 +88,23 @@ def _load_and_read(spark: SparkSession, tables_dir: str, tables: list[str], show
     return dots_to_underscores(warehouse.read(show))
 
 
+def unnest_watchers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the users watching each document into a child table that inherits the document's id."""
+    target = tuple(TargetColumn(name, "varchar(16777216)") for name in ("_id", "Name", "Kind")) + (TargetColumn("_parent_id", "varchar(24)"),)
+    fields = tuple(Field(c.name, "Text") for c in target)
+    watchers = Table(f"{common.PARENT}._watchers", "child", fields, ("_watchers",), common.PARENT, (("_parent_id", "_id"),), target)
+    m = Model(common.PARENT, {common.PARENT: Table(common.PARENT, "parent", ()), watchers.table_id: watchers})
+    warehouse = fresh_warehouse(spark)
+    load_tables(common.documents(spark, tables_dir), m, warehouse, [watchers.table_id], reader=common.document_reader(spark, tables_dir))
+    return warehouse.read(watchers.table_id)
+
+
+def build_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user embedded in the documents once, with the name and kind it carries most often."""
+    elements = [f"{array}._created_by" for array in ("child_table_1", "child_table_2", "system_table_1")]
+    return gather_users(common.documents(spark, tables_dir), ["_created_by", "_approved_by", "_watchers", *elements])
+
+
 def table_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the parent table into a freshly provisioned target and read it back."""
     return _load_and_read(spark, tables_dir, [common.PARENT], common.PARENT)

@@ -118,9 +118,12 @@ def conversion_failures(
     table_id: str,
     id_column: str | None = "_id",
     zone: str = "UTC",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per produced value that the target cannot store: table, column, source id, text, reason.
 
+    Columns of ``df`` named in ``keep`` follow after these.
+
     It reads only the identifying column and the converted columns, and filters before it expands,
     so it costs a pruned scan of the same source.
     """
@@ -147,12 +150,13 @@ def conversion_failures(
         any_failed = any_failed | c.failed
     return (
         df.where(any_failed)
-        .select(source_id.alias("source_id"), F.explode(problems).alias("p"))
+        .select(source_id.alias("source_id"), F.explode(problems).alias("p"), *[col(k) for k in keep])
         .select(
             F.lit(table_id).alias("table_id"),
             F.col("p.column_name").alias("column_name"),
             F.col("source_id"),
             F.col("p.value_text").alias("value_text"),
             F.col("p.reason").alias("reason"),
+            *[col(k) for k in keep],
         )
     )

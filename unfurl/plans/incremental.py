@@ -10,33 +10,38 @@ with the run or event that last wrote it, so later runs and change feeds apply t
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from unfurl.functions.paths import col
 from unfurl.model import Field, Model, TargetColumn
+from unfurl.operators.conform import conversion_failures
+from unfurl.operators.latest import latest_rows
 from unfurl.plans.migrate import QUARANTINE, QUARANTINE_COLUMNS
-from unfurl.plans.tables import plan_tables
-from unfurl.session import run_id
+from unfurl.plans.tables import plan_tables, row_id_column
+from unfurl.session import materialize, run_id
 from unfurl.sinks.warehouse import Warehouse
+from unfurl.sources.json_lines import parse_options, with_exact_amounts
 
 DOC_ID = "_doc_id"
 DOCUMENTS = "_documents"
 GROUP = "documents"
 WATERMARKS = "_watermarks"
+EVENT_ID = "_event_id"
+CHANGE_QUARANTINE = "_change_quarantine"
 
 
-def keyed_model(model: Model) -> Model:
-    """The model with ``_doc_id`` added to every table's fields, inheritance and target."""
+def keyed_model(model: Model, key: str = DOC_ID) -> Model:
+    """The model with a document column ``key`` added to every table's fields, inheritance and target."""
     tables = {}
     for t in model.tables.values():
-        inherit = t.inherit if t.is_parent else t.inherit + ((DOC_ID, DOC_ID),)
-        target = None if t.target is None else t.target + (TargetColumn(DOC_ID, "varchar(16777216)"),)
-        tables[t.table_id] = replace(t, fields=t.fields + (Field(DOC_ID, "Text"),), inherit=inherit, target=target)
+        inherit = t.inherit if t.is_parent else t.inherit + ((key, key),)
+        target = None if t.target is None else t.target + (TargetColumn(key, "varchar(16777216)"),)
+        tables[t.table_id] = replace(t, fields=t.fields + (Field(key, "Text"),), inherit=inherit, target=target)
     return Model(model.model_id, tables)
 
 
@@ -94,6 +99,75 @@ def store_watermark(warehouse: Warehouse, run: str, watermark: DataFrame) -> Non
     warehouse.append(WATERMARKS, watermark.select(F.lit(run).alias("run"), F.col("watermark")), run)
 
 
-def last_watermark(warehouse: Warehouse):
-    row = warehouse.read(WATERMARKS).agg(F.max("watermark").alias("w")).collect()[0]
-    return row["w"]
+def last_watermark(warehouse: Warehouse) -> int | None:
+    """The newest stored watermark in microseconds since 1970 (UTC), or None before the first one."""
+    return warehouse.read(WATERMARKS).agg(F.unix_micros(F.max("watermark"))).first()[0]
+
+
+@dataclass(frozen=True)
+class Increment:
+    """What one scheduled run loaded; watermarks are microseconds since 1970 (UTC)."""
+
+    run: int
+    watermark_before: int | None
+    watermark_after: int | None
+    rows_loaded: int
+    documents_added: int
+    documents_replaced: int
+    documents_total: int
+
+
+def load_increment(warehouse: Warehouse, model: Model, docs: DataFrame, changed_at: Column, run: int) -> Increment:
+    """Load the documents changed since the stored watermark, then store the new one.
+
+    The first run has no watermark and loads everything, documents without change time included. The
+    watermark is stored last, so a run that stopped is repeated in full by the next one.
+    """
+    before = last_watermark(warehouse)
+    if before is not None:
+        docs = docs.where(changed_at > F.timestamp_micros(F.lit(before)))
+    loaded, newest = docs.agg(F.count("*"), F.unix_micros(F.max(changed_at))).first()
+    known = warehouse.read(DOCUMENTS).select("_id")
+    added = replaced = 0
+    if loaded:
+        batch = materialize(latest_rows(docs, "_id", changed_at).withColumn("run", F.lit(run)), f"increment-{run}")
+        replaced = batch.join(known, "_id", "left_semi").count()
+        added = batch.count() - replaced
+        upsert_documents(warehouse, model, batch)
+    if newest is not None:
+        store_watermark(warehouse, str(run), warehouse.spark.range(1).select(F.timestamp_micros(F.lit(newest)).alias("watermark")))
+    return Increment(run, before, before if newest is None else newest, loaded, added, replaced, warehouse.read(DOCUMENTS).count())
+
+
+def _as_text(dtype: T.DataType) -> T.DataType:
+    """The same nesting with text in place of every plain value."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _as_text(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_as_text(dtype.elementType))
+    return dtype if isinstance(dtype, T.MapType) else T.StringType()
+
+
+def change_failures(changes: DataFrame, model: Model, document_schema: T.StructType) -> DataFrame:
+    """Every value carried by a change event that its target cannot store, with the event's id.
+
+    Events are parsed as text, so that a value of the wrong JSON type is found too instead of becoming NULL.
+    Each event counts once, even if a later one overwrites its values.
+    """
+    carried = F.coalesce("full_doc", "updated_fields")
+    parsed = F.from_json(with_exact_amounts(carried), _as_text(document_schema), parse_options())
+    events = changes.where(carried.isNotNull()).dropDuplicates(["event_id"]).select("doc_id", "event_id", parsed.alias("doc"))
+    members = [F.col("doc").getField(f.name).alias(f.name) for f in document_schema.fields if f.name != "_id"]
+    docs = events.select(F.col("doc_id").alias("_id"), *members, F.col("event_id").alias(EVENT_ID))
+    plans = plan_tables(docs, keyed_model(model, EVENT_ID))
+    return reduce(DataFrame.unionByName, [
+        conversion_failures(p.rows, p.table.target, t, row_id_column(p.table, p.rows.columns), keep=(EVENT_ID,))
+        for t, p in plans.items() if p.table.target is not None
+    ])
+
+
+def quarantine_changes(warehouse: Warehouse, model: Model, changes: DataFrame, document_schema: T.StructType, load_run: str) -> None:
+    """Store the values of change events that the targets cannot, with the event that carried each."""
+    warehouse.provision({CHANGE_QUARANTINE: (TargetColumn("event_id", "string"), *QUARANTINE_COLUMNS)})
+    failures = change_failures(changes, model, document_schema).withColumnRenamed(EVENT_ID, "event_id")
+    warehouse.append(CHANGE_QUARANTINE, failures, load_run)

@@ -25,6 +25,7 @@ from unfurl.operators.conform import QUARANTINE_SCHEMA
 from unfurl.plans.tables import TablePlan, plan_tables
 from unfurl.session import materialize, run_concurrently
 from unfurl.session import run_id as new_run_id
+from unfurl.sinks.external import Connector
 from unfurl.sinks.warehouse import LOAD_RUN, Warehouse
 
 QUARANTINE = "_quarantine"
@@ -149,6 +150,21 @@ def migrate(
     return load_tables(docs, model, warehouse, None, load_run, lenient, zone, reader)
 
 
+def migrate_to(docs: DataFrame, model: Model, connector: Connector, reader=None) -> list[str]:
+    """Append every model table to an external system, and the values that did not fit to its quarantine.
+
+    Returns the ids of the tables. All plans are analyzed before the first write.
+    """
+    plans = plan_tables(docs, model, reader=reader)
+    missing = [t for t, p in plans.items() if p.fitted is None]
+    if missing:
+        raise ValueError(f"tables without target columns: {missing}")
+    failures = reduce(DataFrame.unionByName, [p.failures for p in plans.values()])
+    writes = [(t, p.fitted) for t, p in plans.items()] + [(QUARANTINE, failures)]
+    run_concurrently([lambda t=t, rows=rows: connector.append(t, rows) for t, rows in writes])
+    return list(plans)
+
+
 class UnstorableValues(ValueError):
     """Values that targets cannot store. ``report`` lists table, column, source id, text and reason."""
 

@@ -114,6 +114,12 @@ class Warehouse:
             self.create_table(_versions(group), (TargetColumn("key", "string"), TargetColumn("version", "bigint"), TargetColumn("run", "string")))
         return [t for t, columns in targets.items() if self.create_table(t, columns, key, group)]
 
+    def add_columns(self, table_id: str, columns) -> None:
+        """Add columns after the existing ones; they are NULL in all stored rows."""
+        if columns:
+            body = ", ".join(f"{quote(c.name)} {ddl_type_of(c.type)}" for c in columns)
+            self.spark.sql(f"ALTER TABLE {self.name(table_id)} ADD COLUMNS ({body})")
+
     def columns(self, table_id: str) -> list[str]:
         """Stored data columns in table order (without the partition column)."""
         return [c for c in self.spark.table(self.name(table_id)).columns if c != LOAD_RUN]
