@@ -7,6 +7,7 @@ import os
 import pytest
 
 from unfurl.jobs import common
+from unfurl.model import Field, Model, Table, TargetColumn
 from unfurl.plans.tables import plan_tables
 
 
@@ -40,3 +41,15 @@ def test_parent_filter_reaches_the_scan(spark, data_root):
     docs = common.documents(spark, tables_dir).where("status = 'closed'").select("_id")
     text = executed(docs)
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,closed)]" in text
+
+
+def test_narrowed_reads_keep_columns_whose_names_have_dots(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    spark.sql("SELECT 'd1' AS _id, 'x' AS `a.b`, array(named_struct('n', 1)) AS items, 'unused' AS other").write.parquet(path)
+    target = (TargetColumn("a.b", "string"), TargetColumn("n", "NUMBER(9,0)"))
+    parent = Table("docs", "parent", (Field("a.b", "Text"),), target=target[:1])
+    items = Table("items", "child", (Field("a.b", "Text"), Field("n", "Number")), ("items",), "docs", (("a.b", "a.b"),), target)
+    docs = spark.read.parquet(path)
+    plans = plan_tables(docs, Model("docs", {"docs": parent, "items": items}), reader=lambda schema: spark.read.schema(schema).parquet(path))
+    assert [tuple(r) for r in plans["docs"].fitted.collect()] == [("x",)]
+    assert [tuple(r) for r in plans["items"].fitted.collect()] == [("x", 1)]

@@ -64,22 +64,25 @@ def _merge(a: Need | None, b: Need | None) -> Need | None:
     return out
 
 
-def _first(path: str) -> str:
-    return path.split(".")[0].lower()
+def _members(path: str) -> Need:
+    """The members that a path may start from: its first part, or one whose own name has the dots."""
+    return {path.split(".")[0].lower(): None, path.lower(): None}
 
 
 def needed_members(model: Model, table: Table) -> Need:
     """Which document members a table's plan reads: its fields, inherited columns and array path."""
     need: Need = {}
     for f in table.fields:
-        need = _merge(need, {_first(f.id): None})
+        need = _merge(need, _members(f.id))
     for level in reversed(model.lineage(table)[1:]):
         holder = model.parent_of(level)
         element = _merge(need, {child.lower(): None for child, _ in level.inherit})
         nested: Need = element
         for seg in reversed(level.path[len(holder.path):]):
             nested = {seg.lower(): nested}
-        need = _merge({_first(parent): None for _, parent in level.inherit}, nested)
+        for _, parent in level.inherit:
+            nested = _merge(nested, _members(parent))
+        need = nested
     return need
 
 
