@@ -54,6 +54,22 @@ def test_groups_equal_comparing_all_pairs(frame):
     assert [(r.component_id, r.kept) for r in found if r.doc_id is None] == [(None, True)]
 
 
+def test_edited_copies_are_joined_by_their_original(frame):
+    """Made-up copies, each like the original but not like each other, in a crowd larger than a block."""
+    draw = random.Random(3)
+    word = lambda: "".join(draw.choices("abcdefghij", k=6))
+    original = [word() for _ in range(300)]
+    texts = [" ".join(original)]
+    for _ in range(5000):
+        copy = list(original)
+        for place in draw.sample(range(300), 4):
+            copy[place] = word()
+        texts.append(" ".join(copy))
+    draw.shuffle(texts)
+    found = near_duplicates(frame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 5001
+
+
 def test_deduplicate_keeps_one_of_each_group_and_the_columns(frame):
     docs = frame([(2, "a b", 1), (1, "A b", None), (3, "c", 1), (None, None, 1)], "doc_id bigint, text string, class int")
     kept = deduplicate(docs)

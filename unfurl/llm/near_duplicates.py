@@ -1,18 +1,20 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 A document is the set of its distinct runs of five words. Each set gets ``TREES`` independent MinHash
-signatures of ``DEPTH`` values. Per tree, documents are sorted by signature, so that similar ones share
-long prefixes and stand close together. Each document is compared with the next ``NEIGHBOURS``
-documents of the order, which have the longest common prefixes with it: in a crowded region these
-share many values, in a sparse one as few as ``LEAST_DEPTH``. The depth thus adapts to each region and
-no group of equal prefixes is ever compared in full.
+signatures of ``DEPTH`` values. Documents that share the first ``LEAST_DEPTH`` values of a tree form a
+region. Every two documents of a region are compared unless they are in one group already, however many
+the region holds. Two documents with a similarity of 0.85 share no region once in five million times.
 
-Work is kept in proportion to the documents:
+Groups are joined in three passes, so that few pairs are left for the last one:
 
 * documents with equal sets are one class, represented by its smallest id;
 * a few bits of every signature value travel with each row, and rule out unlike neighbours locally;
-* a first pass confirms just the nearest neighbour in a few trees, which joins most groups; a second
-  pass over all trees confirms every remaining neighbour pair between different groups;
+* the first sorts documents by signature in a few trees and confirms just the nearest neighbour, which
+  joins most groups;
+* the second compares the documents of crowded regions with the most central ones, which joins edited
+  copies that are like their original but not like each other;
+* the third compares all documents of a region that are still in different groups. Large regions are dealt
+  out in blocks, so no task holds one. A crowd of half-alike documents without links costs its square;
 * links are confirmed on the whole texts' shingle sets, and only texts with candidates are moved.
 
 Defined results: texts without words (NULL, empty, white space) are linked with nothing; texts with
@@ -42,10 +44,14 @@ TREES, DEPTH = 12, 10
 LEAST_DEPTH = 2
 NEIGHBOURS = 8
 FIRST_TREES = 3
+CROWD = 16
+BLOCK = 4096
 
 IS_WORD = ~text.byte_class(text.WHITESPACE)
 SETS = "doc_id bigint, n_shingles bigint, class binary, signature binary"
 ORDERED = "place binary, bits binary, doc_id bigint, label bigint"
+PLACED = "region bigint, bits binary, doc_id bigint, label bigint"
+PAIRS = "a bigint, b bigint"
 
 
 def _sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -93,6 +99,26 @@ def _matrix(column: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
+def _bits(values: np.ndarray) -> pa.Array:
+    """Two bits of every signature value, packed."""
+    packed = np.packbits(np.unpackbits(values.astype("<u2").view(np.uint8).reshape(len(values), -1, 2)[:, :, :1], axis=2)[:, :, :2].reshape(len(values), -1), axis=1)
+    return _fixed(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))))
+
+
+def _unlike(bits: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many signature values two rows of bits differ."""
+    unlike = bits ^ other
+    unlike = (unlike | (unlike >> np.uint64(1))) & np.uint64(0x5555555555555555)
+    return np.bitwise_count(unlike).sum(axis=-1, dtype=np.int64)
+
+
+def _most_unlike(percent: int) -> float:
+    """The most differing values that documents of a similarity may show, five deviations from the mean."""
+    size = TREES * DEPTH
+    expected = percent / 100 + (1 - percent / 100) / 4  # unlike values agree in two bits one time in four
+    return size * (1 - expected) + 5 * (size * expected * (1 - expected)) ** 0.5
+
+
 def _orders(trees: int):
     """Write each document once per tree, with its sort position and two bits of every value."""
 
@@ -101,8 +127,7 @@ def _orders(trees: int):
             if not len(batch):
                 continue
             values = _matrix(batch.column("signature"), "<u2")
-            packed = np.packbits(np.unpackbits(values.astype("<u2").view(np.uint8).reshape(len(values), -1, 2)[:, :, :1], axis=2)[:, :, :2].reshape(len(values), -1), axis=1)
-            bits = _fixed(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))))
+            bits = _bits(values)
             for tree in range(trees):
                 place = values[:, tree * DEPTH : (tree + 1) * DEPTH].astype(">u2").view(np.uint8)
                 place = np.concatenate([np.full((len(values), 1), tree, np.uint8), place], axis=1)
@@ -111,11 +136,9 @@ def _orders(trees: int):
     return spread
 
 
-def _neighbours(percent: int, nearest_only: bool):
-    """Compare each row of a sorted partition with the rows after it; emit likely links."""
-    size = TREES * DEPTH
-    expected = percent / 100 + (1 - percent / 100) / 4  # unlike values agree in two bits one time in four
-    least = size * expected - 5 * (size * expected * (1 - expected)) ** 0.5
+def _neighbours(percent: int):
+    """Link each row of a sorted partition with the nearest row after it that looks alike."""
+    most = _most_unlike(percent)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -132,11 +155,8 @@ def _neighbours(percent: int, nearest_only: bool):
             for step in range(1, min(NEIGHBOURS, len(ids) - 1) + 1):
                 a = np.arange(max(0, known - step), len(ids) - step)
                 a = a[open_rows[a] & (labels[a] != labels[a + step]) & (prefix[a] == prefix[a + step]).all(axis=1)]
-                unlike = bits[a] ^ bits[a + step]
-                unlike = (unlike | (unlike >> np.uint64(1))) & np.uint64(0x5555555555555555)
-                a = a[size - np.bitwise_count(unlike).sum(axis=1) >= least]
-                if nearest_only:
-                    open_rows[a] = False
+                a = a[_unlike(bits[a], bits[a + step]) <= most]
+                open_rows[a] = False
                 found.append(np.stack([ids[a], ids[a + step]], axis=1))
             tail = [x[-NEIGHBOURS:] for x in rows]
             pairs = np.sort(np.concatenate(found), axis=1)
@@ -145,14 +165,127 @@ def _neighbours(percent: int, nearest_only: bool):
     return compare
 
 
-def candidates(signed: DataFrame, trees: int, percent: int, nearest_only: bool) -> DataFrame:
-    """Pairs of documents with different labels that are neighbours in a tree and look alike.
+def nearest(signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents that are neighbours in one of the first trees and look alike.
 
     Orders are cut into tasks by ranges of the sort position and the id, so a crowded region spreads
     over many tasks.
     """
-    placed = signed.mapInArrow(_orders(trees), ORDERED).repartitionByRange("place", "doc_id")
-    return placed.sortWithinPartitions("place", "doc_id").mapInArrow(_neighbours(percent, nearest_only), "a bigint, b bigint").distinct()
+    placed = signed.mapInArrow(_orders(FIRST_TREES), ORDERED).repartitionByRange("place", "doc_id")
+    return placed.sortWithinPartitions("place", "doc_id").mapInArrow(_neighbours(percent), PAIRS).distinct()
+
+
+def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each document once per tree, with its region."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = _matrix(batch.column("signature"), "<u2")
+        bits = _bits(values)
+        for tree in range(TREES):
+            region = np.full(len(values), tree, np.int64)
+            for value in values[:, tree * DEPTH : tree * DEPTH + LEAST_DEPTH].T:
+                region = (region << 16) | value
+            yield pa.RecordBatch.from_arrays([pa.array(region), bits, batch.column("doc_id"), batch.column("label")], names=["region", "bits", "doc_id", "label"])
+
+
+def _central(bits: np.ndarray, most: float) -> np.ndarray:
+    """One row for each cluster of like rows: the one closest to what most of its cluster have."""
+    left, found = np.arange(len(bits)), []
+    while len(left):
+        rows = among = bits[left]
+        for _ in range(2):
+            common = np.packbits(2 * np.unpackbits(among.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64) > len(among)).view("<u8")
+            centre = int(np.argmin(_unlike(rows, common)))
+            alike = _unlike(rows, rows[centre]) <= most
+            among = rows[alike]
+        found.append(left[centre])
+        left = left[~alike]
+    return np.array(found)
+
+
+def _compare(percent: int, central_only: bool):
+    """Compare the rows of each cell, sorted by cell with its own rows first; emit likely links.
+
+    All rows are compared with the cell's own rows, or only with the central ones of these.
+    """
+    most = _most_unlike(percent)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            if len(batch):
+                cells, guests = batch.column("cell").to_numpy(), batch.column("guest").to_numpy(zero_copy_only=False)
+                rows = [_matrix(batch.column("bits"), "<u8"), batch.column("doc_id").to_numpy(), batch.column("label").to_numpy()]
+                edges = [0, *(np.flatnonzero((cells[1:] != cells[:-1]) | (guests[1:] != guests[:-1])) + 1).tolist(), len(cells)]
+                for first, last in zip(edges[:-1], edges[1:], strict=True):
+                    yield cells[first], guests[first], [x[first:last] for x in rows]
+
+    def links(rows: list[np.ndarray], own: list[np.ndarray]) -> Iterator[np.ndarray]:
+        step = max(1, (1 << 18) // len(own[0]))
+        for first in range(0, len(rows[0]), step):
+            bits, ids, labels = (x[first : first + step] for x in rows)
+            a, b = np.nonzero(labels[:, None] != own[2])
+            near = _unlike(bits[a], own[0][b]) <= most
+            yield np.sort(np.stack([ids[a[near]], own[1][b[near]]], axis=1), axis=1)
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        cell, parts, own = None, [], None
+
+        def settle() -> Iterator[np.ndarray]:
+            nonlocal own
+            if parts:
+                rows = own = [np.concatenate(x) for x in zip(*parts, strict=True)]
+                if central_only:
+                    centres = _central(rows[0], most)
+                    own = [x[centres] for x in rows]
+                parts.clear()
+                yield from links(rows, own)
+
+        for at, guest, rows in runs(batches):
+            if at != cell or guest:
+                yield from settle()
+            if at != cell:
+                cell, own = at, None if guest else own
+            if not guest:
+                parts.append(rows)
+            elif own is not None:
+                yield from links(rows, own)
+        yield from settle()
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, count = [], 0
+        for found in pairs(batches):
+            if len(found):
+                waiting.append(found)
+                count += len(found)
+            if count >= 10_000:
+                joined = np.concatenate(waiting)
+                waiting, count = [], 0
+                yield pa.RecordBatch.from_arrays([pa.array(joined[:, 0]), pa.array(joined[:, 1])], names=["a", "b"])
+        if waiting:
+            joined = np.concatenate(waiting)
+            yield pa.RecordBatch.from_arrays([pa.array(joined[:, 0]), pa.array(joined[:, 1])], names=["a", "b"])
+
+    return compare
+
+
+def regional(labelled: DataFrame, percent: int, central_only: bool) -> DataFrame:
+    """Pairs of documents with different labels that share a region and look alike.
+
+    With ``central_only``, one of each pair is a central document of a crowded region. A region's rows are
+    dealt out to blocks. Rows without the region's most common label visit all other blocks too, so every
+    two rows with different labels meet.
+    """
+    placed = materialize(labelled.mapInArrow(_regions, PLACED), "regions")
+    sizes = placed.groupBy("region", "label").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
+    sizes = materialize(sizes.where((F.col("labels") > 1) & (F.col("n") > (CROWD if central_only else 1))).drop("labels"), "region-sizes")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    home = F.pmod(F.xxhash64("doc_id"), blocks)
+    visits = F.when(F.col("label") == F.col("main"), F.array(home)).otherwise(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
+    dealt = placed.join(sizes, "region").select("region", "bits", "doc_id", "label", home.alias("home"), F.explode(visits).alias("block"))
+    cells = dealt.select(F.xxhash64("region", "block").alias("cell"), (F.col("block") != F.col("home")).alias("guest"), "bits", "doc_id", "label")
+    return cells.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(_compare(percent, central_only), PAIRS).distinct()
 
 
 def _confirm(percent: int):
@@ -187,11 +320,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = materialize(signatures(docs), "signatures")
     classes = materialize(sets.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL"), "classes")
     signed = sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature")
-    links = confirmed(candidates(signed.withColumn("label", F.col("doc_id")), FIRST_TREES, percent, True), docs, percent)
+    links = confirmed(nearest(signed.withColumn("label", F.col("doc_id")), percent), docs, percent)
     groups = connected_components(links)
-    labelled = signed.join(groups.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    more = confirmed(candidates(labelled, TREES, percent, False), docs, percent)
-    groups = connected_components(links.union(more))
+    for central_only in (True, False):
+        labelled = signed.join(groups.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+        more = confirmed(regional(labelled, percent, central_only), docs, percent)
+        if not more.isEmpty():
+            groups = connected_components(groups.toDF("a", "b").union(more))
     grouped = sets.select("doc_id", "n_shingles", "class").join(classes, "class", "left").join(groups.toDF("first", "root"), "first", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first", "doc_id"))
     found = grouped.select("doc_id", "n_shingles", component.alias("component_id"))
