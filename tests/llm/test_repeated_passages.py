@@ -45,3 +45,19 @@ def test_odd_rows_and_empty_tables(frame):
     found = remove_repeats(frame([(1, None), (2, ""), (None, text), (3, "x" * 9000)], "doc_id bigint, text string")).collect()
     assert {r.doc_id: r.text for r in found} == {1: None, 2: "", None: "one two three four five six. ", 3: "x" * 9000}
     assert remove_repeats(frame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_passages_of_one_sentence_or_none_are_removed(frame):
+    draw = random.Random(8)
+    # Made-up words: a passage without any sentence end, alone, as one sentence, and inside longer runs.
+    words = lambda n: ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage, before, after = words(60), words(30), words(30)
+    texts = [" ".join(passage), " ".join(passage), "New here. " + " ".join(passage) + ". Also new.", " ".join(before + passage + after)]
+    texts[0] += "."
+    texts[2] = texts[2].replace("New here. ", "New here.\n")
+    found = {r.doc_id: r for r in remove_repeats(frame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert found[0].text == texts[0] and found[0].n_removed == 0
+    assert len(found[1].text.split()) < 15 and found[1].n_removed == 1
+    assert found[2].text == "New here.\nAlso new." and (found[2].n_sentences, found[2].n_removed) == (3, 1)
+    left = found[3].text.split()
+    assert left[:30] == before and left[-30:] == after and len(left) < 60 + 30

@@ -1,12 +1,18 @@
 """Remove passages that repeat across documents, by sliding spans of sentences.
 
 A span starts at each sentence and takes the fewest consecutive sentences, two at least, that together
-have ``LEAST_WORDS`` words. Every span of the corpus is hashed and counted in one global aggregate. The
-first occurrence of a span (smallest document id, then first place in the text) stays; in all others the
-sentences that it covers are removed. Overlapping spans cover repeated passages of any length.
+have ``LEAST_WORDS`` words. A single sentence of that length is a span too. Every span of the corpus is
+hashed and counted in one global aggregate. The first occurrence of a span (smallest document id, then first
+place in the text) stays; in all others the words that it covers are removed. Overlapping spans cover
+repeated passages of any length.
 
-A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line break. Only white space
-between words is ignored when spans are compared.
+A sentence ends with a word that ends in ``.``, ``!`` or ``?``, or at a line break. One of more than
+``LONG_SENTENCE`` words is also cut into pieces, and further spans start at each piece. Each run of
+``WINDOW`` words in it is cut before the word with the smallest hash, so the same words are cut at the same
+places whatever surrounds them. A repeated run of 53 words or more therefore always holds a span, with or
+without sentence ends. Only white space between words is ignored when spans are compared.
+
+``n_removed`` counts the sentences that lost words.
 
 Only spans that occur in several documents are joined back, and hot passages are combined before they are
 shuffled, so no task holds all occurrences of one. Defined results: NULL and empty texts stay as they are;
@@ -27,14 +33,36 @@ from unfurl.session import materialize
 
 LEAST_WORDS = 15
 LEAST_SENTENCES = 2
+LONG_SENTENCE = 20
+WINDOW = 8
 
 IS_WORD = ~text.byte_class(text.WHITESPACE)
 ENDS = text.byte_class(b".!?")
 RESULT = "doc_id bigint, text string, n_sentences bigint, n_removed bigint"
 
 
-def _spans(part: text.Slice) -> tuple[text.Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The words, each sentence's first word, and the spans: first sentence, end sentence and hash."""
+def _cuts(hashes: np.ndarray, sentences: np.ndarray) -> np.ndarray:
+    """The words before which long sentences are cut."""
+    if len(hashes) < WINDOW:
+        return np.zeros(0, np.int64)
+    lengths = np.diff(sentences)
+    left = np.repeat(sentences[1:], lengths) - np.arange(len(hashes))  # words up to the sentence's end
+    at = np.flatnonzero((left >= WINDOW) & np.repeat(lengths > LONG_SENTENCE, lengths))
+    return at + np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)[at].argmin(axis=1)
+
+
+def _reach(units: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """From each unit, the fewest units of one text, ``least`` at least, with enough words: first and end word."""
+    first = np.arange(len(units) - 1)
+    end = np.maximum(first + least, np.searchsorted(units, units[:-1] + LEAST_WORDS))
+    text_end = bounds[np.searchsorted(bounds, units[:-1], side="right")]
+    whole = end < len(units)
+    whole[whole] = units[end[whole]] <= text_end[whole]
+    return units[first[whole]], units[end[whole]]
+
+
+def _spans(part: text.Slice) -> tuple[text.Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, the first word of each sentence and of each piece, and the spans: first word, end word and hash."""
     words = text.split_words(part, IS_WORD)
     count = len(words.hashes)
     breaks = np.concatenate(([0], np.cumsum(part.data == 10)))
@@ -44,13 +72,12 @@ def _spans(part: text.Slice) -> tuple[text.Words, np.ndarray, np.ndarray, np.nda
     begins[1:] = last
     begins[words.bounds] = True
     sentences = np.flatnonzero(begins)  # the last entry ends the last sentence
-    text_end = words.bounds[np.searchsorted(words.bounds, sentences[:-1], side="right")]
-    first = np.arange(len(sentences) - 1)
-    end = np.maximum(first + LEAST_SENTENCES, np.searchsorted(sentences, sentences[:-1] + LEAST_WORDS))
-    whole = end < len(sentences)
-    whole[whole] = sentences[end[whole]] <= text_end[whole]
-    first, end = first[whole], end[whole]
-    return words, sentences, first, end, text.hash_ranges(words.hashes, sentences[first], sentences[end])
+    begins[_cuts(words.hashes, sentences)] = True
+    pieces = np.flatnonzero(begins)
+    long = np.flatnonzero(np.diff(sentences) >= LEAST_WORDS)
+    found = [_reach(sentences, words.bounds, LEAST_SENTENCES), _reach(pieces, words.bounds, 1), (sentences[long], sentences[long + 1])]
+    first, end = np.divmod(np.unique(np.concatenate([a * (count + 1) + b for a, b in found])), count + 1)
+    return words, sentences, pieces, first, end, text.hash_ranges(words.hashes, first, end)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
@@ -59,8 +86,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text.slices(batch.column(1)):
-                words, sentences, first, _, hashes = _spans(part)
-                owner = np.searchsorted(words.bounds, sentences[first], side="right") - 1
+                words, _, _, first, _, hashes = _spans(part)
+                owner = np.searchsorted(words.bounds, first, side="right") - 1
                 ids = batch.column(0).slice(part.first, len(part)).take(pa.array(owner))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64))], names=["doc_id", "span"])
 
@@ -74,8 +101,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text.slices(batch.column("text")):
-            words, sentences, first, end, hashes = _spans(part)
-            owner = np.searchsorted(words.bounds, sentences[first], side="right") - 1
+            words, sentences, pieces, first, end, hashes = _spans(part)
+            owner = np.searchsorted(words.bounds, first, side="right") - 1
             lists = batch.column("spans").slice(part.first, len(part))
             listed = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             holder = np.repeat(np.arange(len(part)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -84,12 +111,14 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             again = np.ones(len(keys), bool)
             again[np.unique(keys, return_index=True)[1]] = False
             again |= np.isin(keys, text.mix(listed ^ text.mix(holder.astype(np.uint64))))
-            edges = np.bincount(first[again], minlength=len(sentences)) - np.bincount(end[again], minlength=len(sentences))
-            gone = np.cumsum(edges)[:-1] > 0
-            bounds = np.searchsorted(sentences, words.bounds)
-            removed = np.concatenate(([0], np.cumsum(gone)))[bounds]
+            size = len(words.hashes) + 1
+            lost = np.concatenate(([0], np.cumsum(np.cumsum(np.bincount(first[again], minlength=size) - np.bincount(end[again], minlength=size))[:-1] > 0)))
+            gone = np.diff(lost[pieces]) > 0
+            removed = np.concatenate(([0], np.cumsum(np.diff(lost[sentences]) > 0)))[np.searchsorted(sentences, words.bounds)]
+            n_sentences = np.diff(np.searchsorted(sentences, words.bounds))
+            bounds = np.searchsorted(pieces, words.bounds)
             texts = batch.column("text").slice(part.first, len(part)).to_pylist()
-            starts = np.append(words.starts, len(part.data))[sentences]
+            starts = np.append(words.starts, len(part.data))[pieces]
             for i in np.flatnonzero(np.diff(removed)).tolist():
                 lines, stop = [], part.offsets[i]
                 for s in range(bounds[i], bounds[i + 1]):
@@ -98,7 +127,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         lines.append(part.data[stop if s == bounds[i] else starts[s] : after].tobytes())
                 texts[i] = b"".join(lines).decode()
             ids = batch.column("doc_id").slice(part.first, len(part))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.string()), pa.array(np.diff(bounds)), pa.array(np.diff(removed))], names=["doc_id", "text", "n_sentences", "n_removed"])
+            yield pa.RecordBatch.from_arrays([ids, pa.array(texts, pa.string()), pa.array(n_sentences), pa.array(np.diff(removed))], names=["doc_id", "text", "n_sentences", "n_removed"])
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
