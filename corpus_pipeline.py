@@ -20,8 +20,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.deduplicate(docs)
+    """Keep one document of each group of near duplicates, alike in 80 percent of their shingles or more."""
+    return near_duplicates.deduplicate(docs, percent=80)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
