@@ -1,12 +1,14 @@
 """The ready-made jobs and the whole pipeline over the small tables."""
 
+import hashlib
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.llm import test_fill_in_middle, test_ranked_search, test_web_archives
 from tests.llm.test_near_duplicates import brute
 from tests.llm.test_personal_data import expected as base_spans
 from unfurl.llm import jobs
@@ -71,6 +73,25 @@ def test_personal_data_counts(spark, folder):
         assert set(filter(None, spans.split(","))) <= set(found[i].spans.split(","))
 
 
+def test_rearranged_texts(spark, folder):
+    found = {r.doc_id: r for r in jobs.rearranged_texts(spark, folder).collect()}
+    sha = lambda value: hashlib.sha256(value.encode()).hexdigest()
+    for i, value in texts(folder).items():
+        *facts, output = test_fill_in_middle.expected(value, i)
+        assert tuple(found[i]) == (i, *facts, sha(output), sha(value))
+
+
+def test_ranked_documents(spark, folder):
+    items = {r["item_id"]: set(test_ranked_search.words(r["text"])) for r in pq.read_table(f"{folder}/benchmark.parquet").to_pylist()}
+    expected = test_ranked_search.brute(list(texts(folder).items()), items, 50)
+    assert sorted(map(tuple, jobs.ranked_documents(spark, folder).collect())) == expected
+
+
+def test_archived_pages(spark, folder):
+    pages = [(r["page_id"], r["url"], r["html"], None) for r in pq.read_table(f"{folder}/pages.parquet").to_pylist()]
+    assert Counter(map(tuple, jobs.archived_pages(spark, folder).collect())) == test_web_archives.expected(pages)
+
+
 def test_quality_scores_separate_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     labels = {r["doc_id"]: r["quality"] for r in pq.read_table(f"{folder}/labels.parquet").to_pylist()}

@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a folder of tables: ``job(spark, tables_dir) -> DataFrame``.
 
 The folder holds ``documents`` (doc_id, text, ...), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality)
-and ``pages`` (page_id, url). Every job covers its whole table and returns a row per document, page or piece.
+and ``pages`` (page_id, url, html). Every job covers its whole table and returns a row per document, page or piece.
 """
 
 from __future__ import annotations
@@ -11,17 +11,20 @@ from pyspark.sql import functions as F
 
 from unfurl.llm import (
     decision_list,
+    fill_in_middle,
     near_duplicates,
     packing,
     personal_data,
     positional_index,
     quality_classifier,
+    ranked_search,
     repeated_passages,
     shards,
     statistics,
     token_files,
     tokens,
     url_rules,
+    web_archives,
 )
 from unfurl.llm.url_rules import ALLOW, BLOCK, FixedRule
 from unfurl.session import materialize, work_dir
@@ -134,3 +137,24 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~failed & (number == 0)).alias("kept"),
         names[number].alias("learned_rule"),
     )
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle training, and checksums of it and of the way back."""
+    found = fill_in_middle.restore(fill_in_middle.rearrange(_table(spark, tables_dir, "documents")))
+    checksums = (F.sha2(F.col(name), 256).alias(f"{name}_sha256") for name in ("output", "restored"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *checksums)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item in the words they use."""
+    docs = _table(spark, tables_dir, "documents")
+    found = ranked_search.search(ranked_search.build_index(docs), docs, _table(spark, tables_dir, "benchmark"), 50, "item_id")
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to web archives and read back how each was stored, with its size and digest."""
+    path = work_dir(spark, "web-archives")
+    web_archives.write_archives(_table(spark, tables_dir, "pages"), path)
+    return web_archives.stored_pages(web_archives.read_archives(spark, path))

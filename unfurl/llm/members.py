@@ -29,10 +29,15 @@ def _marked(docs: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, Colum
     return joined, F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
 
 
+def maybe_listed(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose ``key`` is in ``ids`` and possibly others, found without moving a text."""
+    joined, maybe = _marked(docs, ids, key)
+    return joined.where(maybe).select(*(docs[name] for name in docs.columns))
+
+
 def listed(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents whose ``key`` is in ``ids``, a stored table of one ``bigint`` column."""
-    joined, maybe = _marked(docs, ids, key)
-    likely = joined.where(maybe).select(*(docs[name] for name in docs.columns))
+    likely = maybe_listed(docs, ids, key)
     return likely.join(ids, likely[key] == ids[ids.columns[0]], "left_semi")
 
 

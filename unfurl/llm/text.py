@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 BATCH_ROWS = 1_000
+BATCH_BYTES = 4 << 20
 
 WHITESPACE = bytes([0x20, *range(0x09, 0x0E)])
 
@@ -27,16 +28,23 @@ BYTE_FACTOR = 0x9E3779B97F4A7C15
 WORD_FACTOR = 0xD6E8FEB86659FD93
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """The columns ``doc_id`` and ``text``, ready to be read by Python tasks.
+def small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, to be read by Python tasks in Arrow batches that suit long values.
 
-    Texts are long rows, so at most ``BATCH_ROWS`` travel in one Arrow batch. That is a setting of the
-    session and bounds what each task holds; a smaller setting is kept.
+    At most ``BATCH_ROWS`` rows and ``BATCH_BYTES`` travel at a time (one longer row travels alone). These are
+    settings of the session and bound what each task holds; smaller settings are kept.
     """
-    setting, spark = "spark.sql.execution.arrow.maxRecordsPerBatch", docs.sparkSession
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, str(BATCH_ROWS))
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    conf = rows.sparkSession.conf
+    if not 0 < int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= BATCH_ROWS:
+        conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    if not 0 < int(conf.get("spark.sql.execution.arrow.maxBytesPerBatch").rstrip("b")) <= BATCH_BYTES:
+        conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return rows
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """The columns ``doc_id`` and ``text``, ready to be read by Python tasks in small batches."""
+    return small_batches(docs).select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
 @dataclass
