@@ -1,21 +1,22 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
 A document is the set of its distinct runs of five words. Each set gets ``TREES`` independent MinHash
-signatures of ``DEPTH`` values. Documents that share the first ``LEAST_DEPTH`` values of a tree form a
-region. Every two documents of a region are compared unless they are in one group already, however many
-the region holds. Two documents with a similarity of 0.85 share no region once in five million times.
-
-Groups are joined in three passes, so that few pairs are left for the last one:
-
-* documents with equal sets are one class, represented by its smallest id;
-* a few bits of every signature value travel with each row, and rule out unlike neighbours locally;
-* the first sorts documents by signature in a few trees and confirms just the nearest neighbour, which
-  joins most groups;
-* the second compares the documents of crowded regions with the most central ones, which joins edited
-  copies that are like their original but not like each other;
-* the third compares all documents of a region that are still in different groups. Large regions are dealt
-  out in blocks, so no task holds one. A crowd of half-alike documents without links costs its square;
-* links are confirmed on the whole texts' shingle sets, and only texts with candidates are moved.
+signatures of ``DEPTH`` values, and documents with equal sets count as one.
+
+1. A few trees sort the documents by signature. Neighbours there share the longest prefixes. Each document is
+   compared with the nearest neighbour that looks alike, which joins most groups (:func:`nearest`).
+2. How deep a prefix must be shared adapts to the region. Where step 1 has joined all documents of a region, it ends
+   there. In other regions, all documents that share the first ``LEAST_DEPTH`` values of any tree meet. Two documents
+   with a similarity of 0.85 share no region once in five million times.
+3. A few bits of every signature value travel with each row and tell which groups of a region look alike. Only as many
+   links as join them are put out, never all pairs. The groups that hang together by such links form a crowd
+   (:func:`crowds`).
+4. The texts of a crowd meet once. Documents of different groups are compared by their whole shingle sets, and again
+   only links that join groups are put out (:func:`settled`).
+
+Large regions and crowds are dealt out in blocks of bounded size. Rows of the most common group stay in their block
+and the others visit all blocks, so every two rows of different groups meet and no task holds them all. A crowd of
+half-alike documents that no link joins costs comparisons that grow with its square, but no output.
 
 Defined results: texts without words (NULL, empty, white space) are linked with nothing; texts with
 fewer than five words are compared as whole sequences; documents without id are kept and linked with
@@ -26,10 +27,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from unfurl.llm import text
@@ -44,11 +46,11 @@ TREES, DEPTH = 12, 10
 LEAST_DEPTH = 2
 NEIGHBOURS = 8
 FIRST_TREES = 3
-CROWD = 16
-BLOCK = 4096
+BLOCK_ROWS = 4096
+BLOCK_SHINGLES = 2_000_000
 
 IS_WORD = ~text.byte_class(text.WHITESPACE)
-SETS = "doc_id bigint, n_shingles bigint, class binary, signature binary"
+SETS = "doc_id bigint, n_shingles bigint, class binary, signature binary, bits binary"
 ORDERED = "place binary, bits binary, doc_id bigint, label bigint"
 PLACED = "region bigint, bits binary, doc_id bigint, label bigint"
 PAIRS = "a bigint, b bigint"
@@ -81,8 +83,9 @@ def signatures(docs: DataFrame) -> DataFrame:
                 sizes.append(len(shingles))
                 classes.append(hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None)
                 signed.append(_minhash(shingles, factors, terms).tobytes() if len(shingles) else None)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.binary()), pa.array(signed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "class", "signature"])
+            bits = [_bits(np.frombuffer(value, np.uint16)) if value else None for value in signed]
+            columns = [pa.array(sizes, pa.int64()), *(pa.array(values, pa.binary()) for values in (classes, signed, bits))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_shingles", "class", "signature", "bits"])
 
     return text.texts_of(docs).mapInArrow(sign, SETS)
 
@@ -99,10 +102,11 @@ def _matrix(column: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def _bits(values: np.ndarray) -> pa.Array:
-    """Two bits of every signature value, packed."""
-    packed = np.packbits(np.unpackbits(values.astype("<u2").view(np.uint8).reshape(len(values), -1, 2)[:, :, :1], axis=2)[:, :, :2].reshape(len(values), -1), axis=1)
-    return _fixed(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))))
+def _bits(values: np.ndarray) -> bytes:
+    """Two bits of every value of a signature, packed into whole 64-bit words."""
+    pairs = np.unpackbits((values & np.uint16(3)).astype(np.uint8)[:, None], axis=1)[:, 6:]
+    packed = np.packbits(pairs)
+    return np.pad(packed, (0, -len(packed) % 8)).tobytes()
 
 
 def _unlike(bits: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -127,11 +131,10 @@ def _orders(trees: int):
             if not len(batch):
                 continue
             values = _matrix(batch.column("signature"), "<u2")
-            bits = _bits(values)
             for tree in range(trees):
                 place = values[:, tree * DEPTH : (tree + 1) * DEPTH].astype(">u2").view(np.uint8)
                 place = np.concatenate([np.full((len(values), 1), tree, np.uint8), place], axis=1)
-                yield pa.RecordBatch.from_arrays([_fixed(place), bits, batch.column("doc_id"), batch.column("label")], names=["place", "bits", "doc_id", "label"])
+                yield pa.RecordBatch.from_arrays([_fixed(place), batch.column("bits"), batch.column("doc_id"), batch.column("label")], names=["place", "bits", "doc_id", "label"])
 
     return spread
 
@@ -181,111 +184,155 @@ def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(batch):
             continue
         values = _matrix(batch.column("signature"), "<u2")
-        bits = _bits(values)
         for tree in range(TREES):
             region = np.full(len(values), tree, np.int64)
             for value in values[:, tree * DEPTH : tree * DEPTH + LEAST_DEPTH].T:
                 region = (region << 16) | value
-            yield pa.RecordBatch.from_arrays([pa.array(region), bits, batch.column("doc_id"), batch.column("label")], names=["region", "bits", "doc_id", "label"])
-
-
-def _central(bits: np.ndarray, most: float) -> np.ndarray:
-    """One row for each cluster of like rows: the one closest to what most of its cluster have."""
-    left, found = np.arange(len(bits)), []
-    while len(left):
-        rows = among = bits[left]
-        for _ in range(2):
-            common = np.packbits(2 * np.unpackbits(among.view(np.uint8), axis=1).sum(axis=0, dtype=np.int64) > len(among)).view("<u8")
-            centre = int(np.argmin(_unlike(rows, common)))
-            alike = _unlike(rows, rows[centre]) <= most
-            among = rows[alike]
-        found.append(left[centre])
-        left = left[~alike]
-    return np.array(found)
-
-
-def _compare(percent: int, central_only: bool):
-    """Compare the rows of each cell, sorted by cell with its own rows first; emit likely links.
-
-    All rows are compared with the cell's own rows, or only with the central ones of these.
-    """
-    most = _most_unlike(percent)
+            yield pa.RecordBatch.from_arrays([pa.array(region), batch.column("bits"), batch.column("doc_id"), batch.column("label")], names=["region", "bits", "doc_id", "label"])
+
+
+class _Sets:
+    """Shingle sets side by side, to be compared with one set at a time."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(x) for x in sets], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.known, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(self.known), bool)
+
+    def alike(self, shingles: np.ndarray, rows: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the rows are similar enough to a set."""
+        sizes = self.sizes[rows]
+        rows = rows[100 * np.minimum(sizes, len(shingles)) >= percent * np.maximum(sizes, len(shingles))]
+        if not len(rows):
+            return rows
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        at = at[self.known[at] == shingles]
+        self.marked[at] = True
+        sizes = self.sizes[rows]
+        first = np.cumsum(sizes) - sizes
+        places = np.repeat(self.starts[rows] - first, sizes) + np.arange(sizes.sum())
+        shared = np.add.reduceat(self.marked[self.codes[places]], first, dtype=np.int64)
+        self.marked[at] = False
+        return rows[100 * shared >= percent * (len(shingles) + sizes - shared)]
+
+
+class _Cell:
+    """The rows of a block, and which groups (labels) have been joined so far."""
+
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, bits: np.ndarray, sets: list[np.ndarray] | None, percent: int):
+        _, group, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+        order = np.argsort(sizes[group], kind="stable")  # small groups first, so that few rows meet many
+        self.ids, self.root, self.bits = ids[order], labels[order], bits[order]
+        self.own = [sets[i] for i in order] if sets else None
+        self.sets = _Sets(self.own) if sets else None
+        self.percent, self.most = percent, _most_unlike(percent)
+        self.joined: dict[int, int] = {}
+
+    def links(self) -> Iterator[tuple[int, int]]:
+        """Links that join all groups of the block that are alike."""
+        for row in range(len(self.ids) - 1):
+            rest = np.flatnonzero(self.root[row + 1 :] != self.root[row]) + row + 1
+            if not len(rest):
+                return  # all remaining rows are in one group
+            yield from self._join(int(self.ids[row]), int(self.root[row]), self.bits[row], self.own and self.own[row], rest)
+
+    def visit(self, doc_id: int, label: int, bits: np.ndarray, shingles: np.ndarray | None) -> Iterator[tuple[int, int]]:
+        """Links that join a visiting row with the groups of the block."""
+        while label in self.joined:
+            label = self.joined[label]
+        yield from self._join(doc_id, label, bits, shingles, np.flatnonzero(self.root != label))
+
+    def _join(self, doc_id: int, label: int, bits: np.ndarray, shingles: np.ndarray | None, rows: np.ndarray) -> Iterator[tuple[int, int]]:
+        rows = rows[_unlike(self.bits[rows], bits) <= self.most]
+        if self.sets and len(rows):
+            rows = self.sets.alike(shingles, rows, self.percent)
+        if len(rows):
+            for other, first in zip(*np.unique(self.root[rows], return_index=True), strict=True):
+                yield doc_id, int(self.ids[rows[first]])
+                self.joined[int(other)] = label
+                self.root[self.root == other] = label
+
+
+def _meet(percent: int):
+    """Join the groups in each block; rows come sorted by cell, the block's own rows before visitors."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             if len(batch):
                 cells, guests = batch.column("cell").to_numpy(), batch.column("guest").to_numpy(zero_copy_only=False)
-                rows = [_matrix(batch.column("bits"), "<u8"), batch.column("doc_id").to_numpy(), batch.column("label").to_numpy()]
+                sets = list(_sets(batch.column("text"))) if "text" in batch.schema.names else None
+                rows = [batch.column("doc_id").to_numpy(), batch.column("label").to_numpy(), _matrix(batch.column("bits"), "<u8")]
                 edges = [0, *(np.flatnonzero((cells[1:] != cells[:-1]) | (guests[1:] != guests[:-1])) + 1).tolist(), len(cells)]
                 for first, last in zip(edges[:-1], edges[1:], strict=True):
-                    yield cells[first], guests[first], [x[first:last] for x in rows]
-
-    def links(rows: list[np.ndarray], own: list[np.ndarray]) -> Iterator[np.ndarray]:
-        step = max(1, (1 << 18) // len(own[0]))
-        for first in range(0, len(rows[0]), step):
-            bits, ids, labels = (x[first : first + step] for x in rows)
-            a, b = np.nonzero(labels[:, None] != own[2])
-            near = _unlike(bits[a], own[0][b]) <= most
-            yield np.sort(np.stack([ids[a[near]], own[1][b[near]]], axis=1), axis=1)
+                    yield cells[first], guests[first], [x[first:last] for x in rows], sets and sets[first:last]
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        cell, parts, own = None, [], None
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        at, block, parts, sets = None, None, [], []
 
-        def settle() -> Iterator[np.ndarray]:
-            nonlocal own
+        def settle() -> Iterator[tuple[int, int]]:
+            nonlocal block, parts, sets
             if parts:
-                rows = own = [np.concatenate(x) for x in zip(*parts, strict=True)]
-                if central_only:
-                    centres = _central(rows[0], most)
-                    own = [x[centres] for x in rows]
-                parts.clear()
-                yield from links(rows, own)
-
-        for at, guest, rows in runs(batches):
-            if at != cell or guest:
+                block = _Cell(*(np.concatenate(x) for x in zip(*parts, strict=True)), sets, percent)
+                parts, sets = [], []
+                yield from block.links()
+
+        for cell, guest, rows, shingles in runs(batches):
+            if cell != at or guest:
                 yield from settle()
-            if at != cell:
-                cell, own = at, None if guest else own
+            if cell != at:
+                at, block = cell, None if guest else block
             if not guest:
                 parts.append(rows)
-            elif own is not None:
-                yield from links(rows, own)
+                sets += shingles or []
+            elif block is not None:
+                for i, row in enumerate(zip(*rows, strict=True)):
+                    yield from block.visit(int(row[0]), int(row[1]), row[2], shingles and shingles[i])
         yield from settle()
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, count = [], 0
-        for found in pairs(batches):
-            if len(found):
-                waiting.append(found)
-                count += len(found)
-            if count >= 10_000:
-                joined = np.concatenate(waiting)
-                waiting, count = [], 0
-                yield pa.RecordBatch.from_arrays([pa.array(joined[:, 0]), pa.array(joined[:, 1])], names=["a", "b"])
-        if waiting:
-            joined = np.concatenate(waiting)
-            yield pa.RecordBatch.from_arrays([pa.array(joined[:, 0]), pa.array(joined[:, 1])], names=["a", "b"])
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = links(batches)
+        while some := list(islice(found, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*some, strict=True)], names=["a", "b"])
 
-    return compare
+    return meet
 
 
-def regional(labelled: DataFrame, percent: int, central_only: bool) -> DataFrame:
-    """Pairs of documents with different labels that share a region and look alike.
+def _blocks(rows: DataFrame, region: str, size: Column, most: int) -> DataFrame:
+    """Deal out the rows of each region that holds several labels to blocks of about ``most`` in size.
 
-    With ``central_only``, one of each pair is a central document of a crowded region. A region's rows are
-    dealt out to blocks. Rows without the region's most common label visit all other blocks too, so every
-    two rows with different labels meet.
+    Rows of the region's most common label stay in one block. All others also visit the other blocks.
     """
-    placed = materialize(labelled.mapInArrow(_regions, PLACED), "regions")
-    sizes = placed.groupBy("region", "label").agg(F.count("*").alias("n"))
-    sizes = sizes.groupBy("region").agg(F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
-    sizes = materialize(sizes.where((F.col("labels") > 1) & (F.col("n") > (CROWD if central_only else 1))).drop("labels"), "region-sizes")
-    blocks = F.ceil(F.col("n") / BLOCK)
+    sizes = rows.groupBy(region, "label").agg(F.sum(size).alias("n"))
+    sizes = sizes.groupBy(region).agg(F.sum("n").alias("n"), F.max_by("label", F.struct("n", "label")).alias("main"), F.count("*").alias("labels"))
+    sizes = materialize(sizes.where("labels > 1").drop("labels"), "region-sizes")
+    blocks = F.ceil(F.col("n") / most)
     home = F.pmod(F.xxhash64("doc_id"), blocks)
     visits = F.when(F.col("label") == F.col("main"), F.array(home)).otherwise(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
-    dealt = placed.join(sizes, "region").select("region", "bits", "doc_id", "label", home.alias("home"), F.explode(visits).alias("block"))
-    cells = dealt.select(F.xxhash64("region", "block").alias("cell"), (F.col("block") != F.col("home")).alias("guest"), "bits", "doc_id", "label")
-    return cells.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(_compare(percent, central_only), PAIRS).distinct()
+    dealt = rows.join(sizes, region).select(region, "bits", "doc_id", "label", home.alias("home"), F.explode(visits).alias("block"))
+    return dealt.select(F.xxhash64(region, "block").alias("cell"), (F.col("block") != F.col("home")).alias("guest"), "bits", "doc_id", "label")
+
+
+def _met(cells: DataFrame, percent: int) -> DataFrame:
+    return cells.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(_meet(percent), PAIRS)
+
+
+def crowds(labelled: DataFrame, percent: int) -> DataFrame:
+    """Labels of different groups that may hold near duplicates of each other: ``label`` and ``crowd``."""
+    placed = materialize(labelled.mapInArrow(_regions, PLACED), "regions")
+    alike = _met(_blocks(placed, "region", F.lit(1), BLOCK_ROWS), percent)
+    label = labelled.select("doc_id", "label")
+    pairs = alike.join(label.toDF("a", "label_a"), "a").join(label.toDF("b", "label_b"), "b").select("label_a", "label_b").distinct()
+    groups = connected_components(pairs)
+    return groups.union(groups.select("root", "root").distinct()).toDF("label", "crowd")
+
+
+def settled(labelled: DataFrame, crowd: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links that join the groups of each crowd that hold near duplicates of each other, found on whole texts."""
+    members = materialize(labelled.join(crowd, "label").select("crowd", "doc_id", "label", "bits", "n_shingles"), "crowds")
+    cells = _blocks(members, "crowd", F.col("n_shingles"), BLOCK_SHINGLES)
+    texts = listed(docs.select(F.col("doc_id").cast("bigint"), "text"), members.select("doc_id")).dropDuplicates(["doc_id"])
+    return materialize(_met(text.small_batches(cells.join(texts, "doc_id")), percent), "links")
 
 
 def _confirm(percent: int):
@@ -319,14 +366,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     sets = materialize(signatures(docs), "signatures")
     classes = materialize(sets.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL"), "classes")
-    signed = sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "signature")
+    signed = sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").drop("class")
     links = confirmed(nearest(signed.withColumn("label", F.col("doc_id")), percent), docs, percent)
     groups = connected_components(links)
-    for central_only in (True, False):
-        labelled = signed.join(groups.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-        more = confirmed(regional(labelled, percent, central_only), docs, percent)
-        if not more.isEmpty():
-            groups = connected_components(groups.toDF("a", "b").union(more))
+    labelled = signed.join(groups.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    labelled = materialize(labelled, "labelled")
+    more = settled(labelled, crowds(labelled, percent), docs, percent)
+    groups = connected_components(groups.toDF("a", "b").union(more))
     grouped = sets.select("doc_id", "n_shingles", "class").join(classes, "class", "left").join(groups.toDF("first", "root"), "first", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "first", "doc_id"))
     found = grouped.select("doc_id", "n_shingles", component.alias("component_id"))
