@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from unfurl.llm import text, tokens
 
 # Made-up texts with odd spacing, marks, accents, long runs and empty values.
-ODD = ["", None, "a", "  two  words ", "don't stop\n\n now, Ça va?\tété, x×,y", "a  b  c", "漢字 かな ", "x" * 5000, "1,250.00 + é! <|endoftext|>"]
+ODD = ["", None, "a", "  two  words ", "don't stop\n\n now, Ça va?\tété, x×,y", "a  b  c", "漢字 かな ", "x" * 5000, "1,250.00 + é! <|endoftext|>", "x <|endoftext|> y", "a<|endoftext|><|endoftext|>  b<|startoftext|>\nC", "<|endoftext", "|>"]
 
 
 def split(texts, size=64):
@@ -49,8 +49,8 @@ def test_cached_tokenizer_equals_encoding_whole_texts(name):
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    model.encode_special_tokens = True
     cached = tokens.tokenizer(tokens.vocabulary(name))
+    pieces = [*"aAbé×ß, .'s\n\t\r  ́漢9Σς!=<\x0b\x1c\x85", "<|endoftext|>"]
 
     @settings(max_examples=150, deadline=None)
     @given(st.lists(st.text(st.sampled_from("aAbé×ß, .'s\n\t\r  ́漢9Σς!=<\x0b\x1c\x85"), max_size=40), min_size=1, max_size=4))

@@ -42,17 +42,17 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 IDS = ", ids array<int>"
 
 
-def tokenize(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False, keep_cache: bool = True) -> DataFrame:
+def tokenize(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False, cached_pieces: int = tokens.CACHED_PIECES) -> DataFrame:
     """Cut each document's ids (its end id included) into pieces of at most ``capacity``.
 
     Only documents longer than that are cut. Columns ``task`` and ``rank`` number the pieces of each
-    length within a task. Tasks keep the words that they have encoded for later tasks of their worker,
-    unless ``keep_cache`` is off, which leaves more memory to other work.
+    length within a task. Each Python worker remembers the ids of ``cached_pieces`` words at most. Fewer take less
+    memory and more time.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = tokens.tokenizer(sent.value), TaskContext.get().partitionId()
+        encoder, task = tokens.tokenizer(sent.value, cached_pieces), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             for part in text.slices(batch.column(1), PART_BYTES):
@@ -82,8 +82,6 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPA
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank", "ids"]
                 yield pa.RecordBatch.from_arrays(columns, names=names[: len(columns)])
-        if not keep_cache:
-            tokens.tokenizer.cache_clear()
 
     columns = text.texts_of(docs)
     return columns.mapInArrow(pieces, PIECES + (IDS if with_ids else ""))
@@ -219,6 +217,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return numbered.mapInArrow(place, f"{schema}, sequence_id bigint, offset bigint")
 
 
-def pack_documents(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False, keep_cache: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False, cached_pieces: int = tokens.CACHED_PIECES) -> DataFrame:
     """Tokenize and pack all documents; one row per piece, with its token ids if asked for."""
-    return pack(materialize(tokenize(docs, definition, end_id, capacity, with_ids, keep_cache), "pieces"), capacity)
+    return pack(materialize(tokenize(docs, definition, end_id, capacity, with_ids, cached_pieces), "pieces"), capacity)

@@ -156,8 +156,11 @@ def _pairs(texts: np.ndarray, items: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
 
 
-def _search_block(index: DataFrame, block: Block, slack: int) -> DataFrame:
-    """Add the windows of one block to what earlier blocks found in each segment."""
+def _search_block(index: DataFrame, block: Block, slack: int, last: bool) -> DataFrame:
+    """Add the windows of one block to what earlier blocks found in each segment.
+
+    The last block's tasks also turn segments into texts, which saves a second Python worker for each task.
+    """
     sent = index.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,13 +185,15 @@ def _search_block(index: DataFrame, block: Block, slack: int) -> DataFrame:
                     row = row.set_column(row.schema.get_field_index(name), name, _pairs(both[:, 0], both[:, 1]))
                 yield row.set_column(row.schema.get_field_index("covered"), "covered", pa.array([np.packbits(covered).tobytes()], pa.binary()))
 
+    if last:
+        return index.mapInArrow(lambda batches: _per_text(search(batches)), RESULT)
     return index.mapInArrow(search, f"{SEGMENT}, {FOUND}")
 
 
 def _per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn each searched segment into one row per text."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in batch.select(["ids", "firsts", "counts", "covered", "phrases", "near"]).to_pylist():
             firsts, counts = (np.frombuffer(row[c], "<i4").astype(np.int64) for c in ("firsts", "counts"))
             covered = _bits(row["covered"], int(firsts[-1] + counts[-1]))
             total = np.concatenate(([0], np.cumsum(covered, dtype=np.int64)))
@@ -215,9 +220,15 @@ def search(index: DataFrame, benchmark: DataFrame, width: int = 10, slack: int =
         raise ValueError(f"slack must lie between 0 and {GAP - width - 1}")
     nothing = "array<struct<text:int,item:bigint>>"
     found = index.withColumns({"covered": F.lit(b""), "phrases": F.array().cast(nothing), "near": F.array().cast(nothing)})
-    for block in benchmark_blocks(benchmark, width, block_windows):
-        found = _search_block(found, block, slack)
-    return found.select("ids", "firsts", "counts", "covered", "phrases", "near").mapInArrow(_per_text, RESULT)
+    blocks = benchmark_blocks(benchmark, width, block_windows)
+    block = next(blocks, None)
+    if block is None:
+        return found.mapInArrow(_per_text, RESULT)
+    while block is not None:
+        following = next(blocks, None)
+        found = _search_block(found, block, slack, following is None)
+        block = following
+    return found
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:

@@ -3,8 +3,8 @@
 Byte-pair encoders treat the pieces between word boundaries independently of each other. So texts
 are cut at places that are boundaries for every word-splitting vocabulary (before a space or line
 break that follows a visible character, and between an ASCII letter and punctuation), each
-distinct piece is encoded once per Python worker, and ids are gathered with numpy. The result
-equals encoding each whole text.
+distinct piece is encoded once per Python worker, and ids are gathered with numpy. The special tokens of a
+vocabulary stay in one piece. The result equals encoding each whole text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 
 from unfurl.llm.text import Slice
 
-#: Distinct pieces that one worker remembers before it starts over, about 150 bytes each.
+#: Distinct pieces that one worker remembers before it starts over, about 300 bytes each.
 CACHED_PIECES = 1_000_000
 
 
@@ -29,12 +29,13 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(definition: str) -> PieceTokenizer:
+def tokenizer(definition: str, cached_pieces: int = CACHED_PIECES) -> PieceTokenizer:
     """The worker's tokenizer for a vocabulary; its cache lives as long as the worker."""
-    return PieceTokenizer(definition)
+    return PieceTokenizer(definition, cached_pieces)
 
 
-def _cuts(part: Slice) -> np.ndarray:
+def _cuts(part: Slice, whole: list[bytes]) -> np.ndarray:
+    """Where the pieces of a slice begin and end. Each of ``whole`` is a piece of its own."""
     data = part.data
     ascii_letter = ((data | 32) >= 97) & ((data | 32) <= 122)
     visible = (data > 32) & (data < 127)
@@ -44,6 +45,14 @@ def _cuts(part: Slice) -> np.ndarray:
     ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (((data[1:] == 32) | (data[1:] == 10)) & ends_visible[:-1]) | (mark[1:] & ascii_letter[:-1])
+    if whole:
+        joined = data.tobytes()
+        for value in whole:
+            start = joined.find(value)
+            while start >= 0:
+                cut[start + 1 : start + len(value)] = False
+                cut[[start, start + len(value)]] = True
+                start = joined.find(value, start + len(value))
     cut[part.offsets] = True
     return np.flatnonzero(cut)
 
@@ -51,12 +60,13 @@ def _cuts(part: Slice) -> np.ndarray:
 class PieceTokenizer:
     """Encodes slices of texts, remembering the ids of every piece seen."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_pieces: int = CACHED_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks are the parallelism
         from tokenizers import Tokenizer
 
         self.model = Tokenizer.from_str(definition)
-        self.model.encode_special_tokens = True
+        self.special = [token.content.encode() for token in self.model.get_added_tokens_decoder().values()]
+        self.cached_pieces = cached_pieces
         self._forget()
 
     def _forget(self) -> None:
@@ -71,13 +81,13 @@ class PieceTokenizer:
 
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts of a slice in order, and where each text's ids begin (and end)."""
-        cuts = _cuts(part)
+        cuts = _cuts(part, self.special)
         if len(part.data) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(part) + 1, np.int64)
         offsets = pa.py_buffer(cuts.astype(np.int32))
         pieces = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(part.data)).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > self.cached_pieces:
             self._forget()
         self._learn([piece for piece in distinct if piece not in self.known])
         place = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
