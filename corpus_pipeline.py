@@ -36,7 +36,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and pack them, with their ids, into sequences of 4096 tokens."""
-    return packing.pack_documents(docs, tokens.vocabulary("word_bpe_49k.json"), end_id=1, with_ids=True, keep_cache=False)
+    return packing.pack_documents(docs, tokens.vocabulary("word_bpe_49k.json"), end_id=1, with_ids=True, cached_pieces=100_000)
 
 
 STAGES = [
