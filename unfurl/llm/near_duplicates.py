@@ -87,7 +87,7 @@ def signatures(docs: DataFrame) -> DataFrame:
             columns = [pa.array(sizes, pa.int64()), *(pa.array(values, pa.binary()) for values in (classes, signed, bits))]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_shingles", "class", "signature", "bits"])
 
-    return text.texts_of(docs).mapInArrow(sign, SETS)
+    return text.texts_of(docs).mapInArrow(text.tidy(sign), SETS)
 
 
 def _fixed(values: np.ndarray) -> pa.Array:
@@ -314,7 +314,7 @@ def _blocks(rows: DataFrame, region: str, size: Column, most: int) -> DataFrame:
 
 
 def _met(cells: DataFrame, percent: int) -> DataFrame:
-    return cells.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(_meet(percent), PAIRS)
+    return cells.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(text.tidy(_meet(percent)), PAIRS)
 
 
 def crowds(labelled: DataFrame, percent: int) -> DataFrame:
@@ -355,7 +355,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     texts = materialize(texts.dropDuplicates(["doc_id"]), "candidate-texts")
     first = texts.toDF("a", "text_a")
     second = texts.toDF("b", "text_b")
-    return materialize(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(percent), "a bigint, b bigint"), "links")
+    return materialize(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(text.tidy(_confirm(percent)), "a bigint, b bigint"), "links")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

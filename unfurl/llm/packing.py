@@ -36,7 +36,7 @@ CAPACITY = 4096
 MOST_PATTERNS = 30_000
 
 #: Text tokenized at a time; distinct words are looked up once in each part.
-PART_BYTES = 4 << 20
+PART_BYTES = 1 << 20
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, task int, rank bigint"
 IDS = ", ids array<int>"
@@ -46,8 +46,8 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPA
     """Cut each document's ids (its end id included) into pieces of at most ``capacity``.
 
     Only documents longer than that are cut. Columns ``task`` and ``rank`` number the pieces of each
-    length within a task. Each Python worker remembers the ids of ``cached_pieces`` words at most. Fewer take less
-    memory and more time.
+    length within a task. Python workers remember the ids of ``cached_pieces`` words at most. If that is less than
+    usual, they also forget them between tasks, which takes less memory and more time.
     """
     sent = docs.sparkSession.sparkContext.broadcast(definition)
 
@@ -82,9 +82,11 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, capacity: int = CAPA
                     columns.append(pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), pa.array(ids.astype(np.int32))))
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "task", "rank", "ids"]
                 yield pa.RecordBatch.from_arrays(columns, names=names[: len(columns)])
+        if cached_pieces < tokens.CACHED_PIECES:
+            tokens.tokenizer.cache_clear()
 
     columns = text.texts_of(docs)
-    return columns.mapInArrow(pieces, PIECES + (IDS if with_ids else ""))
+    return columns.mapInArrow(text.tidy(pieces), PIECES + (IDS if with_ids else ""))
 
 
 def patterns(histogram: np.ndarray, capacity: int, limit: int = MOST_PATTERNS) -> np.ndarray:

@@ -72,7 +72,7 @@ def build_index(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, *packed], names=["ids", *STORED])
 
     columns = text.texts_of(docs)
-    return materialize(columns.mapInArrow(segments, SEGMENT), "positional-index")
+    return materialize(columns.mapInArrow(text.tidy(segments), SEGMENT), "positional-index")
 
 
 @dataclass
@@ -186,7 +186,7 @@ def _search_block(index: DataFrame, block: Block, slack: int, last: bool) -> Dat
                 yield row.set_column(row.schema.get_field_index("covered"), "covered", pa.array([np.packbits(covered).tobytes()], pa.binary()))
 
     if last:
-        return index.mapInArrow(lambda batches: _per_text(search(batches)), RESULT)
+        return index.mapInArrow(text.tidy(lambda batches: _per_text(search(batches))), RESULT)
     return index.mapInArrow(search, f"{SEGMENT}, {FOUND}")
 
 

@@ -111,7 +111,7 @@ def statistics(docs: DataFrame) -> DataFrame:
                 ids = batch.column(0).slice(part.first, len(part))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found.values())], names=["doc_id", *found])
 
-    return text.texts_of(docs).mapInArrow(measure, SCHEMA)
+    return text.texts_of(docs).mapInArrow(text.tidy(measure), SCHEMA)
 
 
 def labelled_sample(measured: DataFrame, labels: DataFrame, label: str, limit: int) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,8 @@ that forms its own slice and is never cut.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 BATCH_ROWS = 1_000
 BATCH_BYTES = 4 << 20
 
@@ -47,6 +48,25 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return small_batches(docs).select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def tidy(step: Step) -> Step:
+    """The same step, which gives unused memory back to the system when a task ends.
+
+    Python workers live on between tasks, and would keep what the largest task took.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 @dataclass
 class Slice:
     """Consecutive texts of one batch: rows ``first`` to ``last`` (exclusive) as one byte array."""
@@ -130,7 +150,7 @@ def split_words(part: Slice, is_word: np.ndarray) -> Words:
     bounds = np.searchsorted(starts, part.offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, ends, bounds)
-    power, inverse = _powers(1 << max(20, (size - 1).bit_length()))
+    power, inverse = _powers(1 << max(19, (size - 1).bit_length()))
     weighted = power[:size] * (data.astype(np.uint64) + np.uint64(1))
     weighted *= inside[1:-1]
     hashes = np.add.reduceat(weighted, starts) * inverse[starts]
@@ -154,7 +174,7 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def hash_ranges(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hash the words from each ``first`` to its ``last`` (exclusive), whatever their number."""
-    power, inverse = _powers(1 << max(20, len(hashes).bit_length()))
+    power, inverse = _powers(1 << max(19, len(hashes).bit_length()))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[: len(hashes)], dtype=np.uint64)))
     return mix((total[last] - total[first]) * inverse[first] + (last - first).astype(np.uint64))
 
