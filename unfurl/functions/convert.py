@@ -19,6 +19,13 @@ DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)
 
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+#: How nested values are written as JSON. Spark's own time format would cut microseconds.
+JSON_TEXT = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def decimal_from_text(text: Column, precision: int = 38, scale: int = 10) -> Column:
     """The number that ``text`` writes, rounded half up to ``scale`` places; NULL if it is not one.
@@ -64,8 +71,8 @@ def as_text(value: Column, dtype: T.DataType) -> Column:
 
 
 def json_text(value: Column) -> Column:
-    """Compact JSON text of a struct, array or map that writes NULL members as ``null``."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+    """Compact JSON text of a struct, array or map: NULL members are ``null``, times keep their microseconds."""
+    return F.to_json(value, JSON_TEXT)
 
 
 def wall_clock(instant: Column, dtype: T.DataType, zone: str = "UTC") -> Column:

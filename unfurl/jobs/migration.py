@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from unfurl.functions.paths import col
 from unfurl.jobs import common
+from unfurl.model import TargetColumn, model_frames
 from unfurl.operators.unnest import count_elements
 from unfurl.plans.migrate import QUARANTINE, UnstorableValues, fresh_warehouse, load_tables, migrate, migrate_strictly, migrate_to
 from unfurl.plans.tables import plan_tables, row_id_column, source_rows
@@ -17,6 +18,7 @@ from unfurl.plans.widen import widen_targets
 from unfurl.session import run_id, stage, work_dir
 from unfurl.sinks.external import Connector, folder
 from unfurl.sinks.warehouse import Warehouse
+from unfurl.sources.derive import KeyFacts, derived_model, documents_schema, examine
 from unfurl.sources.json_lines import malformed_lines, parse_documents
 
 
@@ -91,6 +93,30 @@ def migrate_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_id string, rows_written bigint")
 
 
+def load_undescribed_export(spark: SparkSession, tables_dir: str) -> tuple[list[KeyFacts], Warehouse]:
+    """Derive a model from the raw export, store it as tables and load the export with it."""
+    lines = common.read(spark, tables_dir, common.JSON_EXPORT)
+    found = examine(lines, common.PARENT)
+    warehouse = fresh_warehouse(spark, "derived")
+    docs, reader = stage(parse_documents(lines, documents_schema(found, common.PARENT)), "parsed-export")
+    model = derived_model(found, common.PARENT, docs)
+    for name, rows in model_frames(model, spark).items():
+        warehouse.provision({name: tuple(TargetColumn(f.name, f.dataType.simpleString()) for f in rows.schema.fields)})
+        warehouse.append(name, rows, "derived", repeated=False)
+    migrate(docs, model, warehouse, reader=reader)
+    return found, warehouse
+
+
+def derive_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tables and fields that the raw export holds, with each field's kind and how often it is filled.
+
+    The export is loaded with the derived model, which is stored as tables beside the loaded ones.
+    """
+    found, _ = load_undescribed_export(spark, tables_dir)
+    rows = [(x.table_id, x.key, x.kind, x.filled) for x in found if not x.is_table]
+    return spark.createDataFrame(rows, "table_id string, field_id string, field_type string, filled bigint")
+
+
 BROKEN_LINES = "_broken_lines"
 
 
@@ -98,8 +124,6 @@ def write_broken_lines(warehouse: Warehouse, broken: DataFrame, load_run: str) -
     """Store broken export lines for ``load_run``; returns how many were stored."""
     from pyspark.sql import Observation
 
-    from unfurl.model import TargetColumn
-
     columns = (
         TargetColumn("file_name", "string"),
         TargetColumn("line_no", "bigint"),

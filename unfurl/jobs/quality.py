@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from unfurl.functions import convert
 from unfurl.functions.paths import col
 from unfurl.jobs import common
 from unfurl.model import TargetColumn
@@ -174,3 +175,23 @@ def diff_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(in_c & in_e, F.col("c_status").eqNullSafe(F.col("e_status"))).alias("same_status"),
     )
 
+
+
+UNUSUAL = "_unusual_amounts"
+
+
+def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual range of order amounts per currency, and how many amounts lie far outside of it.
+
+    Every unusual amount is written, with its document and currency, to a table of a fresh warehouse.
+    """
+    amount = col("_currency_field")
+    number = convert.decimal_from_text(amount["v"]).cast("double").alias("amount")
+    amounts = common.documents(spark, tables_dir).select("_id", F.upper(F.trim(amount["unit"])).alias("unit"), number).where("amount IS NOT NULL")
+    facts, unusual = quality.unusual_values(amounts, "unit", "amount")
+    warehouse = fresh_warehouse(spark, "amounts")
+    warehouse.provision({UNUSUAL: tuple(TargetColumn(*c) for c in (("_id", "string"), ("unit", "string"), ("amount", "double")))})
+    warehouse.append(UNUSUAL, unusual, "found", repeated=False)
+    counts = warehouse.read(UNUSUAL).groupBy(F.col("unit").alias("__unit")).agg(F.count("*").alias("unusual"))
+    joined = facts.join(counts, F.col("unit").eqNullSafe(F.col("__unit")), "left")
+    return joined.select("unit", F.col("n").alias("amounts"), "q1", "median", "q3", F.coalesce("unusual", F.lit(0)).alias("unusual"))

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from unfurl.functions.paths import col, dots_to_underscores
 from unfurl.jobs import common
 from unfurl.model import Field, Model, Table, TargetColumn
+from unfurl.operators.quality import row_fingerprint
+from unfurl.operators.regroup import ROW, join_documents, numbered, split_documents
 from unfurl.operators.unnest import discover_levels, unnest, unnest_levels
 from unfurl.operators.users import gather_users
 from unfurl.plans.migrate import fresh_warehouse, load_tables
 from unfurl.plans.tables import narrow, needed_members
+from unfurl.session import materialize
 
 
 def unnest_array(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +121,20 @@ def table_child(spark: SparkSession, tables_dir: str) -> DataFrame:
 def table_system(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the audit-trail system table and read it back."""
     return _load_and_read(spark, tables_dir, [common.AUDIT], common.AUDIT)
+
+
+def rebuild_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the collection as one table per array, build the documents anew from these and compare them with the source.
+
+    One row per document: its id, its elements per array, and whether nothing was lost or changed.
+    """
+    docs = materialize(numbered(common.documents(spark, tables_dir)), "numbered")
+    names = [name for name in docs.columns if name != ROW]
+    stored = {path: materialize(rows, "-".join(("level", *path))) for path, rows in split_documents(docs).items()}
+    rebuilt = join_documents(stored)
+    digest = lambda rows: row_fingerprint(rows.select(names))
+    counts = [F.coalesce(F.size(F.filter(name, lambda x: x.isNotNull())), F.lit(0)).alias(alias)
+              for name, alias in (("child_table_1", "lines"), ("child_table_2", "notes"), ("system_table_1", "audit_entries"))]
+    found = rebuilt.select(ROW, "_id", *counts, digest(rebuilt).alias("found"))
+    compared = docs.select(ROW, digest(docs).alias("expected")).join(found, ROW, "left")
+    return compared.select("_id", "lines", "notes", "audit_entries", F.coalesce(F.col("found") == F.col("expected"), F.lit(False)).alias("unchanged"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROLE_ORDER = {"parent": 0, "child": 1, "system": 2}
 
@@ -201,6 +201,21 @@ class Model:
         return cls(model_id, _ordered(tables))
 
 
+def model_frames(model: Model, spark: SparkSession) -> dict[str, DataFrame]:
+    """The model as the three small tables that ``Model.from_frames`` reads."""
+    tables, fields, targets = [], [], []
+    for t in model.tables.values():
+        tables.append((t.table_id, model.model_id, t.role, ".".join(t.path) or None, t.parent_id, list(t.inherit)))
+        fields += [(t.table_id, i, f.key or f.id, f.id, f.kind, f.label) for i, f in enumerate(t.fields, 1)]
+        targets += [(t.table_id, i, c.name, c.type) for i, c in enumerate(t.target or (), 1)]
+    pairs = "array<struct<child_col:string,parent_col:string>>"
+    return {
+        "model_tables": spark.createDataFrame(tables, f"table_id string, model_id string, role string, array_path string, parent_table_id string, inherit {pairs}"),
+        "model_fields": spark.createDataFrame(fields, "table_id string, ordinal int, field_key string, field_id string, field_type string, label string"),
+        "target_columns": spark.createDataFrame(targets, "table_id string, ordinal int, column_name string, target_type string"),
+    }
+
+
 def _ordered(tables) -> dict[str, Table]:
     ranked = sorted(tables, key=lambda t: (t.depth > 0, t.depth, ROLE_ORDER.get(t.role, 3), t.table_id))
     return {t.table_id: t for t in ranked}

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from unfurl.functions import convert
 from unfurl.functions.paths import col
 from unfurl.model import TargetColumn
+from unfurl.session import materialize
 
 
 @dataclass(frozen=True)
@@ -178,6 +179,21 @@ def approx_profile_paths(df: DataFrame, lg_nominal_entries: int = 14) -> DataFra
     return row.select(F.explode(pairs).alias("p")).select("p.*")
 
 
+def unusual_values(values: DataFrame, group: str, value: str, spread: float = 3.0, accuracy: int = 1000) -> tuple[DataFrame, DataFrame]:
+    """The quartiles of each group, and the rows whose value lies far outside of them.
+
+    A value is unusual if it is more than ``spread`` interquartile ranges below the first or above the third quartile.
+    Quartiles come from sketches that merge, so one pass suffices and no group is sorted. Their rank is off by at most one
+    part in ``accuracy``. Returns two frames: group, ``n``, ``q1``, ``median``, ``q3``; and the unusual rows. NULL is a group.
+    """
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
+    facts = materialize(values.groupBy(group).agg(F.count(value).alias("n"), quartiles.alias("q")), "quartiles")
+    facts = facts.select(group, "n", *(F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))))
+    bounds = facts.select(F.col(group).alias("__group"), (F.col("q1") - spread * (F.col("q3") - F.col("q1"))).alias("__low"), (F.col("q3") + spread * (F.col("q3") - F.col("q1"))).alias("__high"))
+    outside = (F.col(value) < F.col("__low")) | (F.col(value) > F.col("__high"))
+    return facts, values.join(bounds, F.col(group).eqNullSafe(F.col("__group"))).where(outside).select(*map(col, values.columns))
+
+
 def latest_versions(df: DataFrame, key: str, order: Column, keep: dict[str, Column]) -> DataFrame:
     """One row per key: the kept columns of its version with the greatest ``order`` (NULL lowest).
 
@@ -192,7 +208,7 @@ def latest_versions(df: DataFrame, key: str, order: Column, keep: dict[str, Colu
 
 def row_fingerprint(df: DataFrame) -> Column:
     """A 128-bit digest of a whole row as JSON text, which tells NULL from an absent or empty value."""
-    return F.unhex(F.md5(F.to_json(F.struct(*[col(c) for c in df.columns]), {"ignoreNullFields": "false"})))
+    return F.unhex(F.md5(convert.json_text(F.struct(*[col(c) for c in df.columns]))))
 
 
 __all__ = [

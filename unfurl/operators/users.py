@@ -26,7 +26,9 @@ def gather_users(docs: DataFrame, places: list[str]) -> DataFrame:
             value = value.getField(member)
         if isinstance(docs.select(value.alias("v")).schema["v"].dataType, T.StructType):
             value = F.array(value)
-        found.append(F.coalesce(value.cast(USERS), F.array().cast(USERS)))
+        members = docs.select(value.alias("v")).schema["v"].dataType.elementType.names
+        by_name = F.transform(value, lambda user, names=members: F.struct(*(user[m] if m in names else F.lit(None) for m in ("_id", "Name", "Kind"))))
+        found.append(F.coalesce(by_name.cast(USERS), F.array().cast(USERS)))
     users = docs.select(F.explode(F.concat(*found)).alias("u")).where("u._id IS NOT NULL").groupBy("u._id", "u.Name", "u.Kind").count()
     texts = F.explode(F.create_map(F.lit("Name"), F.col("Name"), F.lit("Kind"), F.col("Kind"))).alias("member", "value")
     counted = users.select("_id", "count", texts).groupBy("_id", "member", "value").agg(F.sum("count").alias("n"))

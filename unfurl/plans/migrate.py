@@ -72,21 +72,21 @@ def completed_tables(warehouse: Warehouse, load_run: str) -> dict[str, int]:
     return {r["table_id"]: r["rows_written"] for r in rows}
 
 
-def record_complete(warehouse: Warehouse, load_run: str, table_id: str, rows: int) -> None:
+def record_complete(warehouse: Warehouse, load_run: str, table_id: str, rows: int, repeated: bool = True) -> None:
     spark = warehouse.spark
     entry = spark.createDataFrame([(load_run, table_id, rows)], "load_run string, table_id string, rows_written bigint")
-    warehouse.append(MANIFEST, entry, f"{load_run}:{table_id}")
+    warehouse.append(MANIFEST, entry, f"{load_run}:{table_id}", repeated)
 
 
-def write_table(warehouse: Warehouse, plan: TablePlan, load_run: str) -> int:
+def write_table(warehouse: Warehouse, plan: TablePlan, load_run: str, repeated: bool = True) -> int:
     """Write one fitted table and its quarantine rows for ``load_run``; returns the rows written."""
     observation = Observation(f"rows_{abs(hash((plan.table.table_id, load_run)))}")
     counted = plan.fitted.observe(observation, F.count(F.lit(1)).alias("rows"))
-    tasks = [lambda: warehouse.append(plan.table.table_id, counted, load_run)]
+    tasks = [lambda: warehouse.append(plan.table.table_id, counted, load_run, repeated)]
     failures = plan.failures
     if failures is not None:
         # The quarantine scan reads only the id and converted columns; it runs beside the load.
-        tasks.append(lambda: warehouse.append(QUARANTINE, failures, f"{load_run}:{plan.table.table_id}"))
+        tasks.append(lambda: warehouse.append(QUARANTINE, failures, f"{load_run}:{plan.table.table_id}", repeated))
     run_concurrently(tasks)
     return int(observation.get["rows"])
 
@@ -118,8 +118,8 @@ def load_tables(
 
     def load(table_id: str, plan: TablePlan):
         def task() -> int:
-            rows = write_table(warehouse, plan, load_run)
-            record_complete(warehouse, load_run, table_id, rows)
+            rows = write_table(warehouse, plan, load_run, resumed)
+            record_complete(warehouse, load_run, table_id, rows, resumed)
             return rows
 
         return task

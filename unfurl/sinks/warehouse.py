@@ -147,13 +147,17 @@ class Warehouse:
     def stored_table_id(self, table_id: str) -> str:
         return self.property(table_id, TABLE_ID_PROPERTY) or table_id
 
-    def append(self, table_id: str, rows: DataFrame, load_run: str) -> None:
-        """Write ``rows`` (already fitted) as load run ``load_run``; rewriting a run replaces it."""
+    def append(self, table_id: str, rows: DataFrame, load_run: str, repeated: bool = True) -> None:
+        """Write ``rows`` (already fitted) as load run ``load_run``; rewriting a run replaces it.
+
+        Callers that know the run to be new pass ``repeated=False``, which saves a catalog statement.
+        """
         names = self.columns(table_id)
         ordered = rows.select(*[col(c) for c in names], F.lit(load_run).alias(LOAD_RUN))
         # Only this run's partition is replaced. It is detached first, as a run that now has no rows
         # writes no partition.
-        self._detach(table_id, [load_run])
+        if repeated:
+            self._detach(table_id, [load_run])
         ordered.write.insertInto(self.name(table_id), overwrite=True)
 
     def _detach(self, table_id: str, runs: list[str]) -> None:
