@@ -88,10 +88,9 @@ def upsert_documents(
     if removed_ids is not None:
         changed = changed.union(removed_ids.select(col(key)))
     failures = [p.failures for p in plans.values() if p.failures is not None]
-    if failures:
-        warehouse.append(QUARANTINE, reduce(DataFrame.unionByName, failures), load_run)
+    others = {QUARANTINE: reduce(DataFrame.unionByName, failures)} if failures else None
     rows = {DOCUMENTS: keyed_docs} | {t: p.fitted for t, p in plans.items() if p.fitted is not None}
-    warehouse.upsert(GROUP, rows, changed, load_run)
+    warehouse.upsert(GROUP, rows, changed, load_run, others)
 
 
 def store_watermark(warehouse: Warehouse, run: str, watermark: DataFrame) -> None:

@@ -165,13 +165,15 @@ class Warehouse:
             dropped = ", ".join(f"PARTITION ({quote(LOAD_RUN)} = '{run}')" for run in runs)
             self.spark.sql(f"ALTER TABLE {self.name(table_id)} DROP IF EXISTS {dropped}")
 
-    def upsert(self, group: str, rows: dict[str, DataFrame], keys: DataFrame, load_run: str) -> None:
+    def upsert(self, group: str, rows: dict[str, DataFrame], keys: DataFrame, load_run: str, others: dict[str, DataFrame] | None = None) -> None:
         """Replace the rows of ``keys`` (a one-column frame) in the tables of a group by ``rows``.
 
         Keys without new rows are removed. Only the changed rows and keys are written. Repeating a run
-        that stopped replaces what it wrote.
+        that stopped replaces what it wrote. ``others`` are appended to tables outside the group, before the
+        upsert takes effect.
         """
-        run_concurrently([lambda t=t, new=new: self.append(t, new, load_run) for t, new in rows.items()])
+        appends = (rows | (others or {})).items()
+        run_concurrently([lambda t=t, new=new: self.append(t, new, load_run) for t, new in appends])
         newest = self.read(_versions(group)).agg(F.max("version")).first()[0] or 0
         changed = keys.select(col(keys.columns[0]).cast("string").alias("key")).dropna().distinct()
         self.append(_versions(group), changed.select("key", F.lit(newest + 1).alias("version"), F.lit(load_run).alias("run")), load_run)
