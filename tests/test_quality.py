@@ -176,3 +176,12 @@ def test_runs_and_names_that_must_stay_apart(spark):
 def test_fingerprints_tell_null_from_empty(spark):
     rows = spark.sql("SELECT * FROM VALUES (array()), (NULL), (array('x')), (array('x', NULL)) AS t(a)")
     assert rows.select(row_fingerprint(rows).alias("f")).distinct().count() == 4
+
+
+def test_versions_a_microsecond_apart_are_distinct(spark):
+    """Made-up rows that differ in the last digit of a time, in a column and inside a record."""
+    rows = spark.sql("""SELECT t, named_struct('v', u) AS s FROM VALUES
+        (timestamp'2024-01-01 00:00:00.000001Z', timestamp'2024-01-01 00:00:00Z'),
+        (timestamp'2024-01-01 00:00:00.000002Z', timestamp'2024-01-01 00:00:00Z'),
+        (timestamp'2024-01-01 00:00:00.000001Z', timestamp'2024-01-01 00:00:00.000001Z') AS x(t, u)""")
+    assert rows.select(row_fingerprint(rows)).distinct().count() == 3

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +11,15 @@ from unfurl.functions.paths import col
 USERS = "array<struct<_id:string,Name:string,Kind:string>>"
 
 
+def _by_name(members: list[str]):
+    """Put a user's members in the order of ``USERS``, whatever order they come in; absent ones are NULL."""
+
+    def user(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.struct(*((value[m] if m in members else F.lit(None)).alias(m) for m in ("_id", "Name", "Kind"))))
+
+    return user
+
+
 def gather_users(docs: DataFrame, places: list[str]) -> DataFrame:
     """One row per user id found at ``places``, with its most frequent name and kind.
 
@@ -27,8 +36,7 @@ def gather_users(docs: DataFrame, places: list[str]) -> DataFrame:
         if isinstance(docs.select(value.alias("v")).schema["v"].dataType, T.StructType):
             value = F.array(value)
         members = docs.select(value.alias("v")).schema["v"].dataType.elementType.names
-        by_name = F.transform(value, lambda user, names=members: F.struct(*(user[m] if m in names else F.lit(None) for m in ("_id", "Name", "Kind"))))
-        found.append(F.coalesce(by_name.cast(USERS), F.array().cast(USERS)))
+        found.append(F.coalesce(F.transform(value, _by_name(members)).cast(USERS), F.array().cast(USERS)))
     users = docs.select(F.explode(F.concat(*found)).alias("u")).where("u._id IS NOT NULL").groupBy("u._id", "u.Name", "u.Kind").count()
     texts = F.explode(F.create_map(F.lit("Name"), F.col("Name"), F.lit("Kind"), F.col("Kind"))).alias("member", "value")
     counted = users.select("_id", "count", texts).groupBy("_id", "member", "value").agg(F.sum("count").alias("n"))
