@@ -12,6 +12,7 @@ from unfurl.jobs import common
 from unfurl.model import TargetColumn, model_frames
 from unfurl.operators.unnest import count_elements
 from unfurl.plans.migrate import QUARANTINE, UnstorableValues, fresh_warehouse, load_tables, migrate, migrate_strictly, migrate_to
+from unfurl.plans.resumable import LOAD_ROW, append_missing, load_resumably, loaded_rows, named_rows
 from unfurl.plans.tables import plan_tables, row_id_column, source_rows
 from unfurl.operators.project import plan_fields
 from unfurl.plans.widen import widen_targets
@@ -53,6 +54,29 @@ def migrate_to_connector(spark: SparkSession, tables_dir: str, connector: Connec
     return reduce(DataFrame.unionByName, counts).select("table_id", "column_name", "rows", "filled")
 
 
+def resume_connector_load(spark: SparkSession, tables_dir: str, connector: Connector | None = None, load_id: int = 1) -> DataFrame:
+    """Finish an external load that stopped within the order lines, then repeat it; copies of each row id per table.
+
+    The first attempt leaves the parent table whole and about half of the order lines. Without ``connector`` the tables
+    become Parquet folders below the shared work folder.
+    """
+    m = common.model(spark, tables_dir)
+    docs, reader = common.documents(spark, tables_dir), common.document_reader(spark, tables_dir)
+    connector = connector or folder("parquet", work_dir(spark, "external"))
+    begun = plan_tables(docs, m, tables=[common.PARENT, common.LINES], reader=reader)
+    append_missing(connector, common.PARENT, begun[common.PARENT].fitted, load_id)
+    connector.append(common.LINES, named_rows(begun[common.LINES].fitted, load_id).where(F.crc32(LOAD_ROW) % 2 == 0))
+    for _ in range(2):
+        load_resumably(docs, m, connector, load_id, reader)
+    counts = []
+    for table in m.tables.values():
+        stored = loaded_rows(spark, connector, table.table_id, load_id)
+        key = row_id_column(table, stored.columns)
+        row_id = (col(key) if key else F.lit(None)).cast("string").alias("row_id")
+        counts.append(stored.groupBy(row_id).agg(F.count("*").alias("copies")).select(F.lit(table.table_id).alias("table_id"), "row_id", "copies"))
+    return reduce(DataFrame.union, counts)
+
+
 def _filled(stored: DataFrame, table_id: str, columns) -> DataFrame:
     """Per column: its position, the rows of the table and those where it is not NULL, from one scan."""
     counted = stored.agg(F.count("*").alias("rows"), *[F.count(col(c.name)).alias(f"filled_{i}") for i, c in enumerate(columns)])

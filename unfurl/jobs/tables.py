@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,16 @@ from pyspark.sql import functions as F
 from unfurl.functions.paths import col, dots_to_underscores
 from unfurl.jobs import common
 from unfurl.model import Field, Model, Table, TargetColumn
+from unfurl.operators.people import same_people
+from unfurl.operators.pseudonyms import hide_users, pseudonym
 from unfurl.operators.quality import row_fingerprint
 from unfurl.operators.regroup import ROW, join_documents, numbered, split_documents
 from unfurl.operators.unnest import discover_levels, unnest, unnest_levels
 from unfurl.operators.users import gather_users
-from unfurl.plans.migrate import fresh_warehouse, load_tables
+from unfurl.plans.migrate import fresh_warehouse, load_tables, migrate
 from unfurl.plans.tables import narrow, needed_members
-from unfurl.session import materialize
+from unfurl.session import materialize, stage
+from unfurl.sinks.warehouse import Warehouse
 
 
 def unnest_array(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,10 +106,38 @@ def unnest_watchers_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.read(watchers.table_id)
 
 
+#: Where the documents hold users.
+USER_PLACES = ["_created_by", "_approved_by", "_watchers", *(f"{array}._created_by" for array in ("child_table_1", "child_table_2", "system_table_1"))]
+
+
 def build_user_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user embedded in the documents once, with the name and kind it carries most often."""
-    elements = [f"{array}._created_by" for array in ("child_table_1", "child_table_2", "system_table_1")]
-    return gather_users(common.documents(spark, tables_dir), ["_created_by", "_approved_by", "_watchers", *elements])
+    return gather_users(common.documents(spark, tables_dir), USER_PLACES)
+
+
+def match_duplicate_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user id with the person behind it, so that reports count people who have several ids once."""
+    return same_people(build_user_table(spark, tables_dir).select("_id", "Name", "uses"))
+
+
+def write_pseudonymized(spark: SparkSession, tables_dir: str, secret: str) -> tuple[DataFrame, Warehouse]:
+    """Migrate the collection with a pseudonym in place of every user; returns the key list and the loaded tables.
+
+    The key list is stored in a folder of its own, outside the namespace that readers of the tables see.
+    """
+    docs, warehouse = common.documents(spark, tables_dir), fresh_warehouse(spark, "pseudonymized")
+    hidden, reader = stage(hide_users(docs, USER_PLACES, secret), "hidden-users")
+    migrate(hidden, common.model(spark, tables_dir), warehouse, reader=reader)
+    keys = gather_users(docs, USER_PLACES).select("_id", pseudonym(F.col("_id"), secret).alias("pseudonym"), "uses")
+    return materialize(keys, "user-keys"), warehouse
+
+
+def pseudonymize_users(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Write the migrated tables without user ids and names; returns which pseudonym stands for which user.
+
+    Without ``secret`` a random one is made, and no other run will give the same pseudonyms.
+    """
+    return write_pseudonymized(spark, tables_dir, secret or secrets.token_hex(32))[0]
 
 
 def table_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
