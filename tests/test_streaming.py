@@ -15,6 +15,7 @@ from unfurl.plans.incremental import DOCUMENTS, provision_incremental, upsert_do
 from unfurl.plans.migrate import fresh_warehouse
 from unfurl.sources.json_lines import DOCUMENT_DDL, document_schema
 from unfurl.streaming.changes import CHANGE_DDL, apply_change_stream, arrival_lag, arrival_lag_stream
+from unfurl.streaming.files import ingest_json_files, loaded_counts
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0)
 
@@ -75,3 +76,16 @@ def test_arrival_lag_counts_each_event_once_across_restarts(spark):
         arrival_lag_stream(spark, source, warehouse, checkpoint).awaitTermination()
     got = {(r["op"], r["events"], r["late_events"], r["max_lag_seconds"]) for r in arrival_lag(warehouse).collect()}
     assert got == {("insert", 2, 0, 0), ("update", 3, 1, 6000), ("delete", 1, 0, 0)}
+
+
+def test_many_small_export_files_share_a_micro_batch(spark):
+    source, checkpoint = tempfile.mkdtemp(prefix="unfurl-stream-"), os.path.join(tempfile.mkdtemp(prefix="unfurl-stream-"), "checkpoint")
+    warehouse = fresh_warehouse(spark, "files_test")
+    # Made-up exports of one document each; the last line of every file is cut short.
+    for n in range(5):
+        with open(os.path.join(source, f"{n}.jsonl"), "w", encoding="utf-8") as out:
+            out.write(_doc(f"d{n}", "draft", "1") + '\n{"_id": \n')
+    query = ingest_json_files(spark, source, _model(), warehouse, checkpoint)
+    query.awaitTermination()
+    assert {r["table_id"]: r["rows_written"] for r in loaded_counts(warehouse, _model()).collect()} == {"doc": 5, "_quarantine": 5}
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1

@@ -5,6 +5,8 @@ the checkpoint) and handled like a one-off export migration: good lines become d
 every model table, broken lines go to a quarantine table with their file. Every micro-batch writes
 its rows as its own load run, keyed by the query id and batch id, so a replayed batch replaces its own
 partition instead of adding rows. Files are read by lines, so a large one is split over many tasks.
+
+A micro-batch has fixed costs for every table, so it takes files up to a total size, however many they are.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from unfurl.sinks.warehouse import Warehouse
 from unfurl.sources.json_lines import malformed_lines, parse_documents
 
 BROKEN_LINES = "_broken_lines"
+
+#: A micro-batch takes new files up to this size together, and at least one.
+BATCH_BYTES = 1 << 30
+
 BROKEN_COLUMNS = (
     TargetColumn("file_name", "string"),
     TargetColumn("reason", "string"),
@@ -36,13 +42,19 @@ def ingest_json_files(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int = BATCH_BYTES,
 ) -> StreamingQuery:
-    """Start loading every JSON Lines file that lands below ``source`` into the model's targets."""
+    """Start loading every JSON Lines file that lands below ``source`` into the model's targets.
+
+    Micro-batches are bounded by size, or by ``max_files_per_trigger`` if that is given.
+    """
     provision_model(warehouse, model)
     warehouse.provision({BROKEN_LINES: BROKEN_COLUMNS})
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     lines = reader.load(source).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw"))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
