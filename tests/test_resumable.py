@@ -70,3 +70,14 @@ def test_an_empty_collection_makes_empty_tables(spark, data_root, connector):
     m, none = common.model(spark, tables_dir), common.documents(spark, tables_dir).limit(0)
     assert set(resumable.load_resumably(none, m, connector, 1)) == set(plan_tables(none, m))
     assert resumable.loaded_rows(spark, connector, common.PARENT, 1).isEmpty()
+
+
+def test_a_finished_table_is_not_stored_again(spark, connector, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "name string, n int")
+    resumable.append_missing(connector, "t.x", rows, 1)
+    stored = []
+    monkeypatch.setattr(resumable, "materialize", lambda df, purpose: stored.append(purpose) or df)
+    resumable.append_missing(connector, "t.x", rows, 1)
+    assert not stored
+    resumable.append_missing(connector, "t.x", rows, 2)
+    assert stored and rows_of(resumable.loaded_rows(spark, connector, "t.x", 2)) == rows_of(rows)
