@@ -56,3 +56,16 @@ def test_documents_survive_packing(frame):
 def test_empty_table(frame):
     docs = frame([], "doc_id bigint, text string")
     assert packing.pack_documents(docs, tokens.vocabulary("word_bpe_49k.json"), end_id=1).count() == 0
+
+
+def test_pieces_with_ids_are_not_moved(spark):
+    pieces = spark.createDataFrame([(1, 0, 0, 2, 7, 0, 0, [5, 1]), (2, 0, 0, 2, 8, 1, 0, [6, 1])], packing.PIECES + packing.IDS)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        packed = packing.pack(pieces, 4)
+        plan = packed._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted((r["sequence_id"], r["offset"]) for r in packed.collect()) == [(0, 0), (0, 2)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

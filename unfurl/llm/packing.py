@@ -191,7 +191,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` comes from :func:`tokenize` and must be stored, since its task numbers are used twice.
     Only the histogram is gathered. The number of a piece among all of its length is its rank in its
-    task plus the pieces of that length in earlier tasks.
+    task plus the pieces of that length in earlier tasks. Those counts go to every executor, at most one for each
+    length and task, so that the pieces with their ids are not moved.
     """
     counts = pieces.groupBy("task", "length").count()
     histogram = np.zeros(capacity + 1, np.int64)
@@ -201,7 +202,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     tasks_before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     earlier = counts.select("task", "length", F.coalesce(F.sum("count").over(tasks_before), F.lit(0)).alias("before"))
     names = [name for name in pieces.columns if name not in ("task", "rank")]
-    numbered = pieces.join(earlier, ["task", "length"]).select(*names, (F.col("rank") + F.col("before")).alias("number"))
+    numbered = pieces.join(F.broadcast(earlier), ["task", "length"]).select(*names, (F.col("rank") + F.col("before")).alias("number"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
