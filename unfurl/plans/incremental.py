@@ -130,12 +130,15 @@ def load_increment(warehouse: Warehouse, model: Model, docs: DataFrame, changed_
     added = replaced = 0
     if loaded:
         batch = materialize(latest_rows(docs, "_id", changed_at).withColumn("run", F.lit(run)), f"increment-{run}")
-        replaced = batch.join(known, "_id", "left_semi").count()
+        # One pass over the target tells how many documents it holds and which of them are replaced.
+        present, replaced = known.join(batch.select("_id", F.lit(1).alias("loaded")), "_id", "left").agg(F.count("*"), F.count("loaded")).first()
         added = batch.count() - replaced
         upsert_documents(warehouse, model, batch)
+    else:
+        present = known.count()
     if newest is not None:
         store_watermark(warehouse, str(run), warehouse.spark.range(1).select(F.timestamp_micros(F.lit(newest)).alias("watermark")))
-    return Increment(run, before, before if newest is None else newest, loaded, added, replaced, warehouse.read(DOCUMENTS).count())
+    return Increment(run, before, before if newest is None else newest, loaded, added, replaced, present + added)
 
 
 def _as_text(dtype: T.DataType) -> T.DataType:
