@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from unfurl.operators.changes import apply_summary, change_summary, merged_state
 from unfurl.operators.compare import differing_rows, unmatched_rows
 from unfurl.operators.divide import digest_of, divide
 from unfurl.operators.latest import latest_rows
+from unfurl.streaming.changes import CHANGE_DDL
 
 ROWS = 2000
 
@@ -57,3 +59,16 @@ def test_only_differing_rows_are_moved_to_compare_tables(spark):
     for found, key in ((unmatched, "row_id"), (differing, "_id")):
         assert {(r[key], r["outcome"]) for r in found.collect()} == wanted
         assert shuffled_bytes(found) < 200 * ROWS
+
+
+def test_only_patched_documents_are_moved_to_apply_changes(spark):
+    start = long_rows(spark)
+    event = lambda i, doc, op, full, patch: (i, doc, op, None, None, full, patch, None)
+    feed = [event(1, "4", "update", None, '{"version": 5}'), event(2, "6", "replace", '{"_id": "6", "version": 7}', None), event(3, "8", "delete", None, None)]
+    summary = change_summary(spark.createDataFrame(feed, CHANGE_DDL), start.schema)
+    applied = apply_summary(start, summary, start.schema)
+    assert {(r["_id"], r["version"], r["text"] is None) for r in applied.where("__present").collect()} == {("4", 5, False), ("6", 7, True)}
+    state = merged_state(start, applied, start.schema)
+    versions = {r["_id"]: r["version"] for r in state.collect()}
+    assert versions == {str(i): {4: 5, 6: 7}.get(i, 1) for i in range(ROWS) if i != 8}
+    assert shuffled_bytes(state) < 100 * ROWS
