@@ -20,6 +20,8 @@ from unfurl.llm.text import Slice
 
 #: Distinct pieces that one worker remembers before it starts over, about 300 bytes each.
 CACHED_PIECES = 1_000_000
+#: Pieces encoded in one call. Its results take far more memory than the ids that are kept of them.
+PIECES_AT_ONCE = 2_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -74,10 +76,12 @@ class PieceTokenizer:
         self.ids, self.begins = array("I"), array("q", [0])
 
     def _learn(self, pieces: list[str]) -> None:
-        for piece, encoded in zip(pieces, self.model.encode_batch_fast(pieces, add_special_tokens=False), strict=True):
-            self.known[piece] = len(self.known)
-            self.ids.extend(encoded.ids)
-            self.begins.append(len(self.ids))
+        for first in range(0, len(pieces), PIECES_AT_ONCE):
+            portion = pieces[first : first + PIECES_AT_ONCE]
+            for piece, encoded in zip(portion, self.model.encode_batch_fast(portion, add_special_tokens=False), strict=True):
+                self.known[piece] = len(self.known)
+                self.ids.extend(encoded.ids)
+                self.begins.append(len(self.ids))
 
     def encode(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts of a slice in order, and where each text's ids begin (and end)."""
