@@ -4,6 +4,7 @@ import random
 import re
 
 from unfurl.llm import positional_index as index
+from unfurl.session import materialize
 
 # Made-up benchmark items and documents over a tiny vocabulary, so that phrases overlap and repeat.
 ITEMS = [(1, "a b c d e"), (2, "B-c, a é"), (10, "d"), (10, "d"), (3, ""), (4, None), (None, "a b"), (5, "a a a a"), (6, "q r s t")]
@@ -44,6 +45,7 @@ def test_phrases_match_a_scan_in_one_or_many_blocks(frame):
     expected = sorted(((i, *scanned(t, 3)) for i, t in documents()), key=str)
     assert rows(index.search(stored, items, width=3)) == expected
     assert rows(index.search(stored, items, width=3, slack=1, block_windows=2)) == expected
+    assert rows(index.search_once(docs, items, width=3, block_windows=2)) == expected
 
 
 def test_proximity_allows_a_word_to_be_out_of_place(frame):
@@ -59,6 +61,14 @@ def test_decontaminate_keeps_clean_documents_and_columns(frame):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, None}
 
 
+def test_decontaminate_stores_only_ids(frame, monkeypatch):
+    stored = []
+    monkeypatch.setattr(index, "materialize", lambda rows, purpose: stored.append(rows.columns) or materialize(rows, purpose))
+    docs = frame([(1, "x a b c d"), (2, "clean text")], "doc_id bigint, text string")
+    assert index.decontaminate(docs, frame([(1, "a b c")], "item_id bigint, text string"), width=3).count() == 1
+    assert stored == [["doc_id"]]
+
+
 def test_empty_tables(frame):
     docs = frame([], "doc_id bigint, text string")
     items = frame([], "item_id bigint, text string")

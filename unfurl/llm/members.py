@@ -1,4 +1,4 @@
-"""Keep or drop the documents named in a list of ids, moving few texts.
+"""Keep, drop or complete the documents named in a list of ids, moving few texts.
 
 A plain join would shuffle every text to find the few that matter. Here the ids are first hashed into a
 bitmap of fixed size, which is sent to every task. Documents that it rules out are settled where they are;
@@ -47,3 +47,14 @@ def unlisted(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     columns = [docs[name] for name in docs.columns]
     likely = joined.where(maybe).select(*columns)
     return joined.where(~maybe).select(*columns).union(likely.join(ids, likely[key] == ids[ids.columns[0]], "left_anti"))
+
+
+def with_matches(docs: DataFrame, table: DataFrame, key: str = "doc_id") -> DataFrame:
+    """All documents with the further columns of a stored table, whose first column holds values of ``key``.
+
+    The columns are NULL where the table has no such value.
+    """
+    joined, maybe = _marked(docs, table, key)
+    columns, (first, *others) = [docs[name] for name in docs.columns], table.columns
+    matched = joined.where(maybe).select(*columns).join(table.withColumnRenamed(first, key), key, "left").select(*docs.columns, *others)
+    return joined.where(~maybe).select(*columns, *(F.lit(None).cast(table.schema[name].dataType).alias(name) for name in others)).union(matched)

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from unfurl.llm import text
 from unfurl.llm.components import connected_components
-from unfurl.llm.members import listed, unlisted
+from unfurl.llm.members import listed, maybe_listed, unlisted, with_matches
 from unfurl.session import materialize
 
 SHINGLE_WORDS = 5
@@ -309,7 +309,7 @@ def _blocks(rows: DataFrame, region: str, size: Column, most: int) -> DataFrame:
     blocks = F.ceil(F.col("n") / most)
     home = F.pmod(F.xxhash64("doc_id"), blocks)
     visits = F.when(F.col("label") == F.col("main"), F.array(home)).otherwise(F.sequence(F.lit(0).cast("bigint"), blocks - 1))
-    dealt = rows.join(sizes, region).select(region, "bits", "doc_id", "label", home.alias("home"), F.explode(visits).alias("block"))
+    dealt = maybe_listed(rows, sizes.select(region), region).join(sizes, region).select(region, "bits", "doc_id", "label", home.alias("home"), F.explode(visits).alias("block"))
     return dealt.select(F.xxhash64(region, "block").alias("cell"), (F.col("block") != F.col("home")).alias("guest"), "bits", "doc_id", "label")
 
 
@@ -358,6 +358,13 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return materialize(pairs.join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b").mapInArrow(text.tidy(_confirm(percent)), "a bigint, b bigint"), "links")
 
 
+def _first_of_class(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The signatures of one document of each class. Ids are compared, and few signatures are moved for it."""
+    known = sets.where("doc_id IS NOT NULL AND class IS NOT NULL")
+    copies = known.select("doc_id").distinct().join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_anti")
+    return unlisted(known, materialize(copies, "copies")).drop("class")
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` hundredths or more.
 
@@ -366,10 +373,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     sets = materialize(signatures(docs), "signatures")
     classes = materialize(sets.where("class IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL"), "classes")
-    signed = sets.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").drop("class")
+    signed = _first_of_class(sets, classes)
     links = confirmed(nearest(signed.withColumn("label", F.col("doc_id")), percent), docs, percent)
     groups = connected_components(links)
-    labelled = signed.join(groups.toDF("doc_id", "label"), "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    labelled = with_matches(signed, groups.toDF("node", "label")).withColumn("label", F.coalesce("label", "doc_id"))
     labelled = materialize(labelled, "labelled")
     more = settled(labelled, crowds(labelled, percent), docs, percent)
     groups = connected_components(groups.toDF("a", "b").union(more))

@@ -27,6 +27,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ GAP = 64
 STORED = {"firsts": "<i4", "counts": "<i4", "terms": "<u8", "sizes": "<i4", "postings": "<i4"}
 
 SEGMENT = "ids array<bigint>, firsts binary, counts binary, terms binary, sizes binary, postings binary"
-FOUND = "covered binary, phrases array<struct<text:int,item:bigint>>, near array<struct<text:int,item:bigint>>"
+FOUND = pa.list_(pa.struct([("text", pa.int32()), ("item", pa.int64())]))
 RESULT = "doc_id bigint, n_words bigint, n_hit bigint, items array<string>, near_items array<string>"
 
 
@@ -51,28 +52,28 @@ def _words(part: text.Slice) -> text.Words:
     return text.split_words(text.lower_ascii(part), IS_WORD)
 
 
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Index a few megabytes of whole texts at a time."""
+    for batch in batches:
+        for part in text.slices(batch.column(1)):
+            words = _words(part)
+            counts = words.counts
+            firsts = words.bounds[:-1] + np.arange(len(part)) * GAP
+            positions = np.arange(len(words.hashes)) + np.repeat(np.arange(len(part)) * GAP, counts)
+            order = np.argsort(words.hashes, kind="stable")
+            ranked = words.hashes[order]
+            first = np.flatnonzero(np.diff(ranked, prepend=~ranked[:1]))
+            terms, sizes = ranked[first], np.diff(np.append(first, len(order)))
+            steps = np.diff(positions[order], prepend=0)  # small numbers compress well
+            ids = pa.array([batch.column(0).slice(part.first, len(part)).to_pylist()], pa.list_(pa.int64()))
+            parts = zip((firsts, counts, terms, sizes, steps), STORED.values(), strict=True)
+            packed = [pa.array([values.astype(kind).tobytes()], pa.binary()) for values, kind in parts]
+            yield pa.RecordBatch.from_arrays([ids, *packed], names=["ids", *STORED])
+
+
 def build_index(docs: DataFrame) -> DataFrame:
     """Index the texts and store the segments in the shared work folder; returns them re-read."""
-
-    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text.slices(batch.column(1)):
-                words = _words(part)
-                counts = words.counts
-                firsts = words.bounds[:-1] + np.arange(len(part)) * GAP
-                positions = np.arange(len(words.hashes)) + np.repeat(np.arange(len(part)) * GAP, counts)
-                order = np.argsort(words.hashes, kind="stable")
-                ranked = words.hashes[order]
-                first = np.flatnonzero(np.diff(ranked, prepend=~ranked[:1]))
-                terms, sizes = ranked[first], np.diff(np.append(first, len(order)))
-                steps = np.diff(positions[order], prepend=0)  # small numbers compress well
-                ids = pa.array([batch.column(0).slice(part.first, len(part)).to_pylist()], pa.list_(pa.int64()))
-                parts = zip((firsts, counts, terms, sizes, steps), STORED.values(), strict=True)
-                packed = [pa.array([values.astype(kind).tobytes()], pa.binary()) for values, kind in parts]
-                yield pa.RecordBatch.from_arrays([ids, *packed], names=["ids", *STORED])
-
-    columns = text.texts_of(docs)
-    return materialize(columns.mapInArrow(text.tidy(segments), SEGMENT), "positional-index")
+    return materialize(text.texts_of(docs).mapInArrow(text.tidy(_segments), SEGMENT), "positional-index")
 
 
 @dataclass
@@ -156,12 +157,16 @@ def _pairs(texts: np.ndarray, items: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows)
 
 
-def _search_block(index: DataFrame, block: Block, slack: int, last: bool) -> DataFrame:
-    """Add the windows of one block to what earlier blocks found in each segment.
+def _unsearched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to segments what a search has found so far: nothing."""
+    for batch in batches:
+        nothing = pa.array([[]] * len(batch), FOUND)
+        found = {"covered": pa.array([b""] * len(batch), pa.binary()), "phrases": nothing, "near": nothing}
+        yield pa.RecordBatch.from_arrays([*batch.columns, *found.values()], names=[*batch.schema.names, *found])
 
-    The last block's tasks also turn segments into texts, which saves a second Python worker for each task.
-    """
-    sent = index.sparkSession.sparkContext.broadcast(block)
+
+def _search_block(sent: Broadcast[Block], slack: int) -> text.Step:
+    """Add the windows of one block to what earlier blocks found in each segment."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,9 +190,7 @@ def _search_block(index: DataFrame, block: Block, slack: int, last: bool) -> Dat
                     row = row.set_column(row.schema.get_field_index(name), name, _pairs(both[:, 0], both[:, 1]))
                 yield row.set_column(row.schema.get_field_index("covered"), "covered", pa.array([np.packbits(covered).tobytes()], pa.binary()))
 
-    if last:
-        return index.mapInArrow(text.tidy(lambda batches: _per_text(search(batches))), RESULT)
-    return index.mapInArrow(search, f"{SEGMENT}, {FOUND}")
+    return search
 
 
 def _per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,28 +213,36 @@ def _per_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _search(rows: DataFrame, steps: list[text.Step], benchmark: DataFrame, width: int, slack: int, block_windows: int) -> DataFrame:
+    """Search the segments that ``steps`` make of the rows, block after block, in one pass over the rows."""
+    if not 0 <= slack < GAP - width:
+        raise ValueError(f"slack must lie between 0 and {GAP - width - 1}")
+    context = rows.sparkSession.sparkContext
+    blocks = [_search_block(context.broadcast(block), slack) for block in benchmark_blocks(benchmark, width, block_windows)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in (*steps, _unsearched, *blocks, _per_text):
+            batches = step(batches)
+        yield from batches
+
+    return rows.mapInArrow(text.tidy(run), RESULT)
+
+
 def search(index: DataFrame, benchmark: DataFrame, width: int = 10, slack: int = 0, block_windows: int = 200_000) -> DataFrame:
     """Find the benchmark items in every indexed text; one row per text.
 
     ``n_hit`` counts the words inside phrase matches, ``items`` lists the item ids (as text, sorted)
     with a phrase match and ``near_items`` those with proximity matches only.
     """
-    if not 0 <= slack < GAP - width:
-        raise ValueError(f"slack must lie between 0 and {GAP - width - 1}")
-    nothing = "array<struct<text:int,item:bigint>>"
-    found = index.withColumns({"covered": F.lit(b""), "phrases": F.array().cast(nothing), "near": F.array().cast(nothing)})
-    blocks = benchmark_blocks(benchmark, width, block_windows)
-    block = next(blocks, None)
-    if block is None:
-        return found.mapInArrow(_per_text, RESULT)
-    while block is not None:
-        following = next(blocks, None)
-        found = _search_block(found, block, slack, following is None)
-        block = following
-    return found
+    return _search(index, [], benchmark, width, slack, block_windows)
+
+
+def search_once(docs: DataFrame, benchmark: DataFrame, width: int = 10, slack: int = 0, block_windows: int = 200_000) -> DataFrame:
+    """The same as :func:`search` on a new index of the texts, whose segments are searched as they are built and not stored."""
+    return _search(text.texts_of(docs), [_segments], benchmark, width, slack, block_windows)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """Drop the documents that hold a benchmark phrase; all other rows stay as they are."""
-    hits = materialize(search(build_index(docs), benchmark, width).where("n_hit > 0").select("doc_id"), "contaminated")
+    hits = materialize(search_once(docs, benchmark, width).where("n_hit > 0").select("doc_id"), "contaminated")
     return unlisted(docs, hits)
